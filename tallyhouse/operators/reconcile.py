@@ -285,3 +285,12 @@ def link_fanout_audit(
         chain_rows.alias("chain_rows"),
         (F.col("amount_sum") * F.col("chain_per_payment")).alias("counted_amount"),
     )
+
+
+def payment_rows_per_month(payments: DataFrame) -> DataFrame:
+    """Per UTC month: all payment rows, rows with a payment id, and the amount total."""
+    return payments.groupBy(utc_month(payments, "updated_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count("trx_id").alias("with_trx_id"),
+        F.sum("amount").alias("amount_sum"),
+    )

@@ -55,8 +55,15 @@ def write_table(
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a committed Parquet table (one with a ``_SUCCESS`` marker) exists at ``path``."""
+    """Whether a stored table with committed data exists at ``path``.
+
+    Committed files and partition folders are visible entries; a write that
+    stopped half-way leaves only hidden staging entries (``_temporary``,
+    ``.spark-staging-*``), which do not count.
+    """
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
+    if not fs.exists(hadoop_path):
+        return False
+    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hadoop_path))

@@ -267,6 +267,17 @@ def sum_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.payment_rows_per_month(p).select("month", "amount_sum")
 
 
+def voucher_issue_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, how long after a successful link its voucher was issued."""
+    t = _read(spark, tables_dir, ("voucher_links", "vouchers"))
+    return reconcile.voucher_issue_lag(t.voucher_links, t.vouchers)
+
+
+def link_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and link status, link counts and amounts."""
+    return reconcile.link_status_mix(_read(spark, tables_dir, ("voucher_links",)).voucher_links)
+
+
 # Wallet
 
 
@@ -312,6 +323,12 @@ def top_publishers(spark: SparkSession, tables_dir: str, as_of=None, k: int = 10
     return wallet.top_publishers(t.wallet_events, t.publishers, _month(spark, as_of), k)
 
 
+def publisher_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publisher ids listed more than once and the event rows the repeats add."""
+    t = _read(spark, tables_dir, WALLET)
+    return wallet.publisher_name_conflicts(t.wallet_events, t.publishers)
+
+
 def classify_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct product value with its class and event count."""
     return wallet.classify_products(_read(spark, tables_dir, ("wallet_events",)).wallet_events)

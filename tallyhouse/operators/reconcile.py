@@ -294,3 +294,47 @@ def payment_rows_per_month(payments: DataFrame) -> DataFrame:
         F.count("trx_id").alias("with_trx_id"),
         F.sum("amount").alias("amount_sum"),
     )
+
+
+def voucher_issue_lag(links: DataFrame, vouchers: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC month: how long after a successful link its voucher was issued, in seconds.
+
+    Each successful link meets the vouchers of its voucher id in the same month,
+    as in the reconciliation. Lags are approximate quantiles (rank error at most
+    1/``accuracy``); ``negative_lags`` counts vouchers stamped before their link.
+    """
+    lk = successful_links(links, None, keep_month=True).select(
+        "month", "t_id", F.col("updated_at").alias("linked_at")
+    )
+    v = month_vouchers(vouchers, None, keep_month=True).select(
+        F.col("month").alias("v_month"), F.col("trx_id").alias("voucher_id"), F.col("updated_at").alias("issued_at")
+    )
+    pairs = lk.join(v, (lk.month == v.v_month) & (lk.t_id == v.voucher_id), "inner")
+    lag = (F.unix_micros(F.col("issued_at").cast("timestamp")) - F.unix_micros(F.col("linked_at").cast("timestamp"))) / F.lit(1e6)
+    q = F.percentile_approx(lag, [0.5, 0.9], accuracy)
+    out = pairs.groupBy("month").agg(
+        F.count(F.lit(1)).alias("matched_links"),
+        q.alias("_q"),
+        F.max(lag).alias("max_lag_s"),
+        F.count(F.when(lag < 0, F.lit(1))).alias("negative_lags"),
+    )
+    return out.select(
+        "month",
+        "matched_links",
+        F.col("_q")[0].alias("median_lag_s"),
+        F.col("_q")[1].alias("p90_lag_s"),
+        "max_lag_s",
+        "negative_lags",
+    )
+
+
+def link_status_mix(links: DataFrame) -> DataFrame:
+    """Per UTC month and link status (NULL a status of its own): links and their amounts.
+
+    Shows how much of the bridge sits in failed, pending or unknown states,
+    which the reports never count as matches.
+    """
+    df = links.select(utc_month(links, "updated_at").alias("month"), "status", "amount")
+    return df.groupBy("month", "status").agg(
+        F.count(F.lit(1)).alias("links"), F.sum("amount").alias("link_amount")
+    )

@@ -192,3 +192,25 @@ def class_sums_per_month(events: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("r"), F.col("amount")).otherwise(F.lit(0))).alias("redeem_amount"),
         F.sum(F.when(F.col("r"), F.lit(0)).otherwise(F.col("amount"))).alias("spend_amount"),
     )
+
+
+def publisher_name_conflicts(events: DataFrame, publishers: DataFrame) -> DataFrame:
+    """Publisher ids listed more than once, and how many event rows the repeats add.
+
+    The reports pair each accepted event with every listing of its publisher, so
+    an id listed ``n`` times multiplies its events by ``n``; ``extra_event_rows``
+    is the number of rows those repeats add over all months.
+    """
+    listed = publishers.groupBy("id").agg(
+        F.count(F.lit(1)).alias("listings"), F.countDistinct("name").alias("distinct_names")
+    ).where(F.col("listings") > 1)
+    per_id = accepted_events(events).groupBy("publisher_id").agg(F.count(F.lit(1)).alias("accepted_events"))
+    j = listed.join(per_id, listed.id == per_id.publisher_id, "left")
+    n = F.coalesce("accepted_events", F.lit(0))
+    return j.select(
+        "id",
+        "listings",
+        "distinct_names",
+        n.alias("accepted_events"),
+        (n * (F.col("listings") - 1)).alias("extra_event_rows"),
+    )

@@ -87,6 +87,15 @@ def spread_nulls(key: Column, *row_cols: Column) -> Column:
     return F.when(key.isNull(), F.pmod(F.xxhash64(*row_cols), F.lit(NULL_KEY_BUCKETS))).otherwise(F.lit(0))
 
 
+def unsalted(key: Column) -> Column:
+    """The other side's salt: 0 for a non-NULL key, -1 (never matched) for NULL.
+
+    It depends on the key, so the optimizer cannot fold it to a constant and drop
+    it from the join keys, which would send every NULL key to one task again.
+    """
+    return F.when(key.isNull(), F.lit(-1)).otherwise(F.lit(0))
+
+
 def join_links(payments: DataFrame, links: DataFrame, month: OpenMonth, token: str = MERCHANT_TOKEN) -> DataFrame:
     """Eligible payments left-joined to the month's successful links on payment id."""
     p = eligible_payments(payments, month, token)
@@ -95,7 +104,7 @@ def join_links(payments: DataFrame, links: DataFrame, month: OpenMonth, token: s
         F.col("trx_id").alias("link_trx_id"),
         "t_id",
         F.col("updated_at").alias("link_updated_at"),
-        F.lit(0).alias("_lsalt"),
+        unsalted(F.col("trx_id")).alias("_lsalt"),
     )
     joined = p.join(lk, (p.trx_id == lk.link_trx_id) & (p._salt == lk._lsalt), "left")
     return joined.select("trx_id", "amount", "link_trx_id", "t_id", "link_updated_at")
@@ -129,7 +138,7 @@ def payment_voucher_chain(
     so without a voucher key) out of the voucher join.
     """
     lv = join_vouchers(links, vouchers, month).select(
-        F.col("trx_id").alias("link_trx_id"), "t_id", "voucher_amount", F.lit(0).alias("_lsalt")
+        F.col("trx_id").alias("link_trx_id"), "t_id", "voucher_amount", unsalted(F.col("trx_id")).alias("_lsalt")
     )
     p = eligible_payments(payments, month, token)
     p = p.select("trx_id", "amount", spread_nulls(F.col("trx_id"), *[F.col(c) for c in p.columns]).alias("_salt"))
@@ -256,7 +265,7 @@ def unmatched_payments(payments: DataFrame, links: DataFrame, month: OpenMonth,
     p = eligible_payments(payments, month, token)
     cols = p.columns
     p = p.withColumn("_salt", spread_nulls(F.col("trx_id"), *[F.col(c) for c in cols]))
-    lk = successful_links(links, month).select(F.col("trx_id").alias("link_trx_id"), F.lit(0).alias("_lsalt"))
+    lk = successful_links(links, month).select(F.col("trx_id").alias("link_trx_id"), unsalted(F.col("trx_id")).alias("_lsalt"))
     return p.join(lk, (p.trx_id == lk.link_trx_id) & (p._salt == lk._lsalt), "left_anti").select(*cols)
 
 

@@ -63,3 +63,11 @@ def test_scans_read_only_needed_columns(spark, sf):
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert any(s == "ReadSchema: struct<trx_id:bigint,amount:bigint,merchant:string,accepted:int,updated_at:timestamp>" for s in schemas)
     assert not any("item" in s for s in schemas)
+
+
+@pytest.mark.parametrize("name", ["payment_voucher_chain", "join_links", "unmatched_payments"])
+def test_null_payment_ids_are_spread_by_the_salt_key(spark, sf, name):
+    df = getattr(jobs, name)(spark, sf, AS_OF)
+    text = df._jdf.queryExecution().sparkPlan().toString()
+    join_lines = [line for line in text.splitlines() if "Join" in line]
+    assert join_lines and all("_salt" in line for line in join_lines[:1])

@@ -123,18 +123,19 @@ def monthly_spend(events: DataFrame, publishers: DataFrame, month: OpenMonth, un
 def top_publishers(events: DataFrame, publishers: DataFrame, month: OpenMonth, k: int = 10) -> DataFrame:
     """The ``k`` publishers with the most spending revenue in the month.
 
-    Each event counts once even if its publisher is listed twice (a semi-join).
-    Ties go to the smaller publisher id. The top-k runs per partition first and
-    only ``k`` rows per partition reach the final ranking.
+    Each event counts once even if its publisher is listed twice: events are
+    aggregated per publisher first and the aggregates semi-joined with the
+    dimension, so no event row meets the join. Ties go to the smaller publisher
+    id. The top-k runs per partition first and only ``k`` rows per partition
+    reach the final ranking.
     """
-    ids = publishers.select("id")
-    ev = accepted_events(events, month)
-    ev = ev.join(ids, ev.publisher_id == ids.id, "left_semi")
     spend = ~is_redemption("product")
-    per = ev.groupBy("publisher_id").agg(
+    per = accepted_events(events, month).groupBy("publisher_id").agg(
         F.sum(F.when(spend, F.lit(1)).otherwise(F.lit(0))).alias("trx_spend"),
         F.coalesce(F.sum(F.when(spend, F.col("amount"))), F.lit(0)).alias("rev_spend"),
     )
+    ids = publishers.select("id")
+    per = per.join(ids, per.publisher_id == ids.id, "left_semi")
     top = per.orderBy(F.col("rev_spend").desc(), F.col("publisher_id").asc()).limit(k)
     w = Window.orderBy(F.col("rev_spend").desc(), F.col("publisher_id").asc())
     return top.select(

@@ -53,13 +53,13 @@ def wallet_month_totals(
     """Running monthly redemption and spending totals of accepted events at known publishers.
 
     Each event meets the static publisher table collapsed to one row per id with
-    its listing count (broadcast), so a publisher listed twice still doubles its
-    events, as the batch reports do.
+    its listing count, so a publisher listed twice still doubles its events, as
+    the batch reports do. The planner broadcasts that table when it is small.
     """
     _use_rocksdb(spark)
     events = fact_stream(spark, events_path, "wallet_events", max_files_per_trigger)
     listed = publishers.groupBy("id").agg(F.count(F.lit(1)).alias("listed"))
-    ev = events.where(accepted("accepted")).join(F.broadcast(listed), events.publisher_id == listed.id, "inner")
+    ev = events.where(accepted("accepted")).join(listed, events.publisher_id == listed.id, "inner")
     r = is_redemption("product")
     rows = F.col("listed")
     amount = F.col("amount") * F.col("listed")

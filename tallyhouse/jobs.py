@@ -273,6 +273,12 @@ def voucher_issue_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.voucher_issue_lag(t.voucher_links, t.vouchers)
 
 
+def voucher_reissue_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Voucher ids issued more than once in a month and what the repeats add."""
+    t = _read(spark, tables_dir, ("voucher_links", "vouchers"))
+    return reconcile.voucher_reissue_audit(t.voucher_links, t.vouchers)
+
+
 def link_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month and link status, link counts and amounts."""
     return reconcile.link_status_mix(_read(spark, tables_dir, ("voucher_links",)).voucher_links)

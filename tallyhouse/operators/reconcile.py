@@ -347,3 +347,40 @@ def link_status_mix(links: DataFrame) -> DataFrame:
     return df.groupBy("month", "status").agg(
         F.count(F.lit(1)).alias("links"), F.sum("amount").alias("link_amount")
     )
+
+
+def voucher_reissue_audit(links: DataFrame, vouchers: DataFrame) -> DataFrame:
+    """Voucher ids issued more than once in a UTC month, and what the repeats add.
+
+    The reconciliation pairs each successful link of the month with every issue
+    of its voucher id in that month, so an id issued ``n`` times adds ``n - 1``
+    chain rows per link and all ``n`` amounts to the voucher revenue. Both sides
+    are aggregated per (month, voucher id) before they meet.
+    """
+    issued = (
+        month_vouchers(vouchers, None, keep_month=True)
+        .groupBy("month", F.col("trx_id").alias("voucher_id"))
+        .agg(
+            F.count(F.lit(1)).alias("issues"),
+            F.countDistinct("amount").alias("distinct_amounts"),
+            F.sum("amount").alias("amount_sum"),
+        )
+        .where(F.col("issues") > 1)
+    )
+    linked = (
+        successful_links(links, None, keep_month=True)
+        .groupBy(F.col("month").alias("l_month"), F.col("t_id"))
+        .agg(F.count(F.lit(1)).alias("successful_links"))
+    )
+    j = issued.join(linked, (issued.month == linked.l_month) & (issued.voucher_id == linked.t_id), "left")
+    n = F.coalesce("successful_links", F.lit(0))
+    return j.select(
+        "month",
+        "voucher_id",
+        "issues",
+        "distinct_amounts",
+        "amount_sum",
+        n.alias("successful_links"),
+        (n * F.col("amount_sum")).alias("counted_voucher_amount"),
+        (n * (F.col("issues") - 1)).alias("extra_chain_rows"),
+    )

@@ -49,8 +49,9 @@ def _folder(spark: SparkSession, job: str, tables_dir: str) -> str:
     return job_folder(spark, f"v{__version__}/{job}", tables_dir)
 
 
-def _read(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> Tables:
-    return Tables.read(spark, tables_dir, names)
+def _read(spark: SparkSession, tables_dir: str, names: tuple[str, ...], period: OpenMonth | None = None) -> Tables:
+    """The named inputs; with ``period`` month-partitioned fact tables are pruned to it."""
+    return Tables.read(spark, tables_dir, names, period)
 
 
 # Reports
@@ -58,17 +59,20 @@ def _read(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> Table
 
 def live_month(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The open month's nine measures for unit idv: zero rows or one."""
-    return reports.live_month(_read(spark, tables_dir, LIVE), run_date(spark, as_of))
+    d = run_date(spark, as_of)
+    return reports.live_month(_read(spark, tables_dir, LIVE, OpenMonth.of(d)), d)
 
 
 def report_main(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Lifetime totals for the whole business, with margin."""
-    return reports.report_main(_read(spark, tables_dir, INPUT_TABLES), run_date(spark, as_of))
+    d = run_date(spark, as_of)
+    return reports.report_main(_read(spark, tables_dir, INPUT_TABLES, OpenMonth.of(d)), d)
 
 
 def report_idv(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Lifetime totals for unit idv, with margin."""
-    return reports.report_idv(_read(spark, tables_dir, LIVE + ("monthly_history",)), run_date(spark, as_of))
+    d = run_date(spark, as_of)
+    return reports.report_idv(_read(spark, tables_dir, LIVE + ("monthly_history",), OpenMonth.of(d)), d)
 
 
 def report_ndi(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,30 +84,34 @@ def named_report(spark: SparkSession, tables_dir: str, name: str = "main", as_of
     """Report ``name`` ('main', 'idv' or 'ndi') with its name as the first column."""
     if name not in reports.REPORT_NAMES:
         raise ValueError(f"unknown report {name!r}; expected one of {', '.join(reports.REPORT_NAMES)}")
-    return reports.named_report(_read(spark, tables_dir, INPUT_TABLES), name, run_date(spark, as_of))
+    d = run_date(spark, as_of)
+    return reports.named_report(_read(spark, tables_dir, INPUT_TABLES, OpenMonth.of(d)), name, d)
 
 
 def compose_relations(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The three reports stacked, sharing one live month built once in the plan."""
-    return reports.all_reports(_read(spark, tables_dir, INPUT_TABLES), run_date(spark, as_of))
+    d = run_date(spark, as_of)
+    return reports.all_reports(_read(spark, tables_dir, INPUT_TABLES, OpenMonth.of(d)), d)
 
 
 def union_all_sources(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The business-wide report's per-source total rows: history, live, external."""
-    return reports.business_sources(_read(spark, tables_dir, INPUT_TABLES), run_date(spark, as_of))
+    d = run_date(spark, as_of)
+    return reports.business_sources(_read(spark, tables_dir, INPUT_TABLES, OpenMonth.of(d)), d)
 
 
 def union_unit_sources(spark: SparkSession, tables_dir: str, unit: str = RAW_UNIT, as_of=None) -> DataFrame:
     """A unit's per-source total rows: stored history, then its current month."""
-    return reports.unit_sources(_read(spark, tables_dir, INPUT_TABLES), unit, run_date(spark, as_of))
+    d = run_date(spark, as_of)
+    return reports.unit_sources(_read(spark, tables_dir, INPUT_TABLES, OpenMonth.of(d)), unit, d)
 
 
 # Dashboard tables
 
 
 def _three(spark: SparkSession, tables_dir: str, as_of) -> tuple[DataFrame, DataFrame, DataFrame, Tables]:
-    t = _read(spark, tables_dir, INPUT_TABLES)
     d = run_date(spark, as_of)
+    t = _read(spark, tables_dir, INPUT_TABLES, OpenMonth.of(d))
     live = reports.live_month(t, d)
     return reports.report_main(t, d, live), reports.report_idv(t, d, live), reports.report_ndi(t), t
 
@@ -146,9 +154,10 @@ def first_row(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
     """The whole dashboard: reports, cards, shares and panels, written as tables."""
-    t = _read(spark, tables_dir, INPUT_TABLES)
+    d = run_date(spark, as_of)
+    t = _read(spark, tables_dir, INPUT_TABLES, OpenMonth.of(d))
     out = out_dir or _folder(spark, "dashboard_refresh", tables_dir)
-    return dashboard.dashboard_refresh(spark, t, out, run_date(spark, as_of))
+    return dashboard.dashboard_refresh(spark, t, out, d)
 
 
 def report_snapshot(
@@ -160,9 +169,10 @@ def report_snapshot(
     store_path: str | None = None,
 ) -> DataFrame:
     """The three reports from the snapshot store when fresh, else rebuilt and stored."""
-    t = _read(spark, tables_dir, INPUT_TABLES)
+    d = run_date(spark, as_of)
+    t = _read(spark, tables_dir, INPUT_TABLES, OpenMonth.of(d))
     store = store_path or _folder(spark, "report_snapshot", tables_dir)
-    return snapshot.report_snapshots(spark, t, store, run_date(spark, as_of), now, ttl_seconds)
+    return snapshot.report_snapshots(spark, t, store, d, now, ttl_seconds)
 
 
 def sql_query(spark: SparkSession, tables_dir: str, text: str | None = None, args: dict | None = None, as_of=None) -> DataFrame:
@@ -183,56 +193,65 @@ def sql_query(spark: SparkSession, tables_dir: str, text: str | None = None, arg
 
 def payment_voucher_chain(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Each eligible payment of the open month followed to its links and vouchers."""
-    t = _read(spark, tables_dir, CHAIN)
-    return reconcile.payment_voucher_chain(t.payments, t.voucher_links, t.vouchers, _month(spark, as_of))
+    m = _month(spark, as_of)
+    t = _read(spark, tables_dir, CHAIN, m)
+    return reconcile.payment_voucher_chain(t.payments, t.voucher_links, t.vouchers, m)
 
 
 def monthly_purchases(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Purchase and voucher figures of the open month."""
-    t = _read(spark, tables_dir, CHAIN)
-    return reconcile.monthly_purchases(t.payments, t.voucher_links, t.vouchers, _month(spark, as_of))
+    m = _month(spark, as_of)
+    t = _read(spark, tables_dir, CHAIN, m)
+    return reconcile.monthly_purchases(t.payments, t.voucher_links, t.vouchers, m)
 
 
 def join_links(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Eligible payments left-joined to the month's successful links."""
-    t = _read(spark, tables_dir, ("payments", "voucher_links"))
-    return reconcile.join_links(t.payments, t.voucher_links, _month(spark, as_of))
+    m = _month(spark, as_of)
+    t = _read(spark, tables_dir, ("payments", "voucher_links"), m)
+    return reconcile.join_links(t.payments, t.voucher_links, m)
 
 
 def join_vouchers(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The month's successful links left-joined to the month's vouchers."""
-    t = _read(spark, tables_dir, ("voucher_links", "vouchers"))
-    return reconcile.join_vouchers(t.voucher_links, t.vouchers, _month(spark, as_of))
+    m = _month(spark, as_of)
+    t = _read(spark, tables_dir, ("voucher_links", "vouchers"), m)
+    return reconcile.join_vouchers(t.voucher_links, t.vouchers, m)
 
 
 def tag_unit(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Eligible payments tagged with unit and month."""
-    t = _read(spark, tables_dir, ("payments",))
-    return reconcile.tag_unit(t.payments, _month(spark, as_of), RAW_UNIT)
+    m = _month(spark, as_of)
+    t = _read(spark, tables_dir, ("payments",), m)
+    return reconcile.tag_unit(t.payments, m, RAW_UNIT)
 
 
 def unmatched_payments(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Eligible payments with no successful link in the month."""
-    t = _read(spark, tables_dir, ("payments", "voucher_links"))
-    return reconcile.unmatched_payments(t.payments, t.voucher_links, _month(spark, as_of))
+    m = _month(spark, as_of)
+    t = _read(spark, tables_dir, ("payments", "voucher_links"), m)
+    return reconcile.unmatched_payments(t.payments, t.voucher_links, m)
 
 
 def links_without_voucher(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Successful links of the month without a voucher in the month."""
-    t = _read(spark, tables_dir, ("voucher_links", "vouchers"))
-    return reconcile.links_without_voucher(t.voucher_links, t.vouchers, _month(spark, as_of))
+    m = _month(spark, as_of)
+    t = _read(spark, tables_dir, ("voucher_links", "vouchers"), m)
+    return reconcile.links_without_voucher(t.voucher_links, t.vouchers, m)
 
 
 def link_fanout_audit(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Payment ids counted more than once by the month's reconciliation."""
-    t = _read(spark, tables_dir, CHAIN)
-    return reconcile.link_fanout_audit(t.payments, t.voucher_links, t.vouchers, _month(spark, as_of))
+    m = _month(spark, as_of)
+    t = _read(spark, tables_dir, CHAIN, m)
+    return reconcile.link_fanout_audit(t.payments, t.voucher_links, t.vouchers, m)
 
 
 def filter_month(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Payments updated in the open calendar month."""
-    t = _read(spark, tables_dir, ("payments",))
-    return reconcile.month_rows(t.payments, _month(spark, as_of))
+    m = _month(spark, as_of)
+    t = _read(spark, tables_dir, ("payments",), m)
+    return reconcile.month_rows(t.payments, m)
 
 
 def filter_successful(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,8 +270,9 @@ def filter_merchant(spark: SparkSession, tables_dir: str, token: str = "IDV") ->
 
 def eligible_payments(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Payments the reconciliation counts."""
-    t = _read(spark, tables_dir, ("payments",))
-    return reconcile.eligible_payments(t.payments, _month(spark, as_of))
+    m = _month(spark, as_of)
+    t = _read(spark, tables_dir, ("payments",), m)
+    return reconcile.eligible_payments(t.payments, m)
 
 
 def count_non_null(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,20 +309,23 @@ def link_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wallet_activity(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The open month's accepted events with their publisher names."""
-    t = _read(spark, tables_dir, WALLET)
-    return wallet.wallet_activity(t.wallet_events, t.publishers, _month(spark, as_of))
+    m = _month(spark, as_of)
+    t = _read(spark, tables_dir, WALLET, m)
+    return wallet.wallet_activity(t.wallet_events, t.publishers, m)
 
 
 def monthly_redeem(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Redemption count and revenue of the open month."""
-    t = _read(spark, tables_dir, WALLET)
-    return wallet.monthly_redeem(t.wallet_events, t.publishers, _month(spark, as_of), RAW_UNIT)
+    m = _month(spark, as_of)
+    t = _read(spark, tables_dir, WALLET, m)
+    return wallet.monthly_redeem(t.wallet_events, t.publishers, m, RAW_UNIT)
 
 
 def monthly_spend(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Spending count and revenue of the open month."""
-    t = _read(spark, tables_dir, WALLET)
-    return wallet.monthly_spend(t.wallet_events, t.publishers, _month(spark, as_of), RAW_UNIT)
+    m = _month(spark, as_of)
+    t = _read(spark, tables_dir, WALLET, m)
+    return wallet.monthly_spend(t.wallet_events, t.publishers, m, RAW_UNIT)
 
 
 def join_publishers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -325,8 +348,9 @@ def publisher_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_publishers(spark: SparkSession, tables_dir: str, as_of=None, k: int = 10) -> DataFrame:
     """The k publishers with the most spending revenue in the open month."""
-    t = _read(spark, tables_dir, WALLET)
-    return wallet.top_publishers(t.wallet_events, t.publishers, _month(spark, as_of), k)
+    m = _month(spark, as_of)
+    t = _read(spark, tables_dir, WALLET, m)
+    return wallet.top_publishers(t.wallet_events, t.publishers, m, k)
 
 
 def publisher_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -447,11 +471,12 @@ def history_close_month(
     spark: SparkSession, tables_dir: str, close_month: date | str | None = None, store_path: str | None = None
 ) -> DataFrame:
     """Close a month into the history store; by default the month before the reporting month."""
-    t = _read(spark, tables_dir, LIVE + ("monthly_history",))
     if close_month is None:
         close_month = month_start(month_start(run_date(spark)) - timedelta(days=1))
+    closing = resolve_as_of(close_month)
+    t = _read(spark, tables_dir, LIVE + ("monthly_history",), OpenMonth.of(closing))
     store = store_path or _folder(spark, "history_close_month", tables_dir)
-    return history.close_month(spark, t, resolve_as_of(close_month), store)
+    return history.close_month(spark, t, closing, store)
 
 
 def history_quality_check(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -485,12 +510,14 @@ def duplicate_rows_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merchant_breakdown(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Accepted payments of the open month per merchant spelling."""
-    return audits.merchant_breakdown(_read(spark, tables_dir, ("payments",)).payments, _month(spark, as_of))
+    m = _month(spark, as_of)
+    return audits.merchant_breakdown(_read(spark, tables_dir, ("payments",), m).payments, m)
 
 
 def daily_revenue(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Day-by-day purchase and wallet figures of the open month."""
-    return audits.daily_revenue(_read(spark, tables_dir, ("payments",) + WALLET), _month(spark, as_of))
+    m = _month(spark, as_of)
+    return audits.daily_revenue(_read(spark, tables_dir, ("payments",) + WALLET, m), m)
 
 
 # Scalar functions applied to the inputs
@@ -599,7 +626,8 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def month_end_forecast(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Month-end purchase revenue forecast per unit."""
-    return estimates.month_end_forecast(_read(spark, tables_dir, INPUT_TABLES), run_date(spark, as_of))
+    d = run_date(spark, as_of)
+    return estimates.month_end_forecast(_read(spark, tables_dir, INPUT_TABLES, OpenMonth.of(d)), d)
 
 
 def revenue_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:

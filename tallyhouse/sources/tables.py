@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.schemas import INPUT_TABLES, SCHEMAS
+from tallyhouse.schemas import FACT_TABLES, INPUT_TABLES, SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -80,6 +80,10 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
+# A fact table stored partitioned by this DATE column, holding the UTC month of
+# ``updated_at``, is pruned to the open month's partitions when read for it.
+MONTH_PARTITION = "updated_month"
+
 # Footer schemas already read and checked, keyed by path and the path's file
 # status, so a file or folder that changes is read and checked again.
 _FOOTER_SCHEMAS: dict[tuple[str, int, int], T.StructType] = {}
@@ -95,12 +99,14 @@ def _status_key(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
     return (path, int(st.getModificationTime()), int(st.getLen()))
 
 
-def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, table: str, period=None) -> DataFrame:
     """Read one input from Parquet at ``path`` and conform it to ``table``'s schema.
 
     The schema comes from the Parquet footers the first time and is checked
     before any row is read; later reads of the unchanged path reuse it instead
-    of opening the footers again.
+    of opening the footers again. ``period`` (an object with ``start`` and
+    ``end`` dates) prunes a table partitioned by ``updated_month`` to the
+    partitions of that period; the row-level month filter still applies.
     """
     key = _status_key(spark, path)
     schema = _FOOTER_SCHEMAS.get(key) if key is not None else None
@@ -109,8 +115,13 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
         check_schema(df, table)
         if key is not None:
             _FOOTER_SCHEMAS[key] = df.schema
-        return conform(df, table)
-    return conform(spark.read.schema(schema).parquet(path), table)
+    else:
+        df = spark.read.schema(schema).parquet(path)
+    if period is not None and MONTH_PARTITION in df.columns:
+        first = period.start.replace(day=1)
+        part = F.col(MONTH_PARTITION)
+        df = df.where((part >= F.lit(first)) & (part < F.lit(period.end)))
+    return conform(df, table)
 
 
 @dataclass(frozen=True)
@@ -134,15 +145,21 @@ class Tables:
         return cls(**{t: conform(frames[t], t) for t in INPUT_TABLES})
 
     @classmethod
-    def read(cls, spark: SparkSession, tables_dir: str, names: tuple[str, ...] = INPUT_TABLES) -> Tables:
+    def read(
+        cls, spark: SparkSession, tables_dir: str, names: tuple[str, ...] = INPUT_TABLES, period=None
+    ) -> Tables:
         """Read ``{tables_dir}/{name}.parquet`` for each name; unread inputs stay unset.
 
         Only the listed inputs are opened, so a job that needs two tables does not
-        require the other five to exist.
+        require the other five to exist. With ``period``, fact tables partitioned
+        by ``updated_month`` are pruned to that period's partitions; pass it only
+        when every use of the fact tables is cut to that period.
         """
         frames = {t: None for t in INPUT_TABLES}
         for t in names:
-            frames[t] = read_table(spark, f"{tables_dir.rstrip('/')}/{t}.parquet", t)
+            frames[t] = read_table(
+                spark, f"{tables_dir.rstrip('/')}/{t}.parquet", t, period if t in FACT_TABLES else None
+            )
         return cls(**frames)
 
     @classmethod

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 from datetime import datetime, timezone
 from decimal import Decimal
 
 import duckdb
 
-from tallyhouse.schemas import INPUT_TABLES
+from tallyhouse.schemas import INPUT_TABLES, SCHEMAS
 
 
 def _norm(v):
@@ -38,7 +39,13 @@ def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in INPUT_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+        path = f"{tables_dir}/{t}.parquet"
+        cols = ", ".join(f.name for f in SCHEMAS[t].fields)
+        if os.path.isdir(path):
+            src = f"read_parquet('{path}/**/*.parquet', hive_partitioning = true)"
+        else:
+            src = f"read_parquet('{path}')"
+        con.execute(f"CREATE VIEW {t} AS SELECT {cols} FROM {src}")
     rel = con.sql(sql)
     cols = list(rel.columns)
     rows = [tuple(_norm(v) for v in r) for r in rel.fetchall()]

@@ -2,10 +2,10 @@
 
 Every job keeps its progress in a checkpoint under its own folder and writes
 results idempotently, so stopping and restarting it neither loses nor double
-counts rows. None uses a watermark: the contracts count late and back-dated
-rows in their own period however late they arrive, and the state kept per
-period (a month, a publisher-day) is one small row, so it stays bounded by the
-number of periods rather than by the number of events.
+counts rows. None uses a watermark: late and back-dated rows count in their
+own period however late they arrive, and the state kept per period (a month,
+a publisher-day) is one small row, so it stays bounded by the number of
+periods rather than by the number of events.
 
 ``trigger_once`` runs until every file present at start is consumed and then
 stops (``availableNow``); without it the query keeps running and the caller

@@ -1,3 +1,3 @@
 """Revenue analytics on Spark for payment, voucher and wallet data."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -159,29 +159,66 @@ def chain_totals(chain: DataFrame) -> DataFrame:
     )
 
 
-def _link_aggregates(links_m: DataFrame, vouchers_m: DataFrame, keys: list[str]) -> DataFrame:
-    """Per payment id (and ``keys``): chain rows its links produce and their voucher amount.
+def payment_keys(payments_m: DataFrame, keys: list[str]) -> DataFrame:
+    """Eligible payments per payment id (and ``keys``): rows and amount; NULL ids form one group."""
+    return payments_m.groupBy(*keys, "trx_id").agg(
+        F.count(F.lit(1)).alias("payment_rows"), F.sum("amount").alias("amount_sum")
+    )
 
-    A link with ``n`` matching vouchers yields ``n`` chain rows, one with none
-    yields one row with a NULL voucher amount.
-    """
-    va = vouchers_m.groupBy(*keys, F.col("trx_id").alias("voucher_id")).agg(
+
+def voucher_keys(vouchers_m: DataFrame, keys: list[str]) -> DataFrame:
+    """Vouchers per voucher id (and ``keys``): issues and amount."""
+    return vouchers_m.groupBy(*keys, F.col("trx_id").alias("voucher_id")).agg(
         F.count(F.lit(1)).alias("n_vouchers"), F.sum("amount").alias("voucher_sum")
     )
-    lk = links_m.select(*keys, F.col("trx_id").alias("link_trx_id"), "t_id").where(
-        F.col("link_trx_id").isNotNull()
+
+
+def link_keys(links_m: DataFrame, keys: list[str]) -> DataFrame:
+    """Successful links with a payment id per (payment id, voucher id): how many."""
+    return (
+        links_m.where(F.col("trx_id").isNotNull())
+        .groupBy(*keys, "trx_id", "t_id")
+        .agg(F.count(F.lit(1)).alias("links"))
     )
+
+
+def link_rows(links_m: DataFrame, keys: list[str]) -> DataFrame:
+    """Successful links with a payment id, one row each, in the shape of :func:`link_keys`."""
+    return links_m.where(F.col("trx_id").isNotNull()).select(*keys, "trx_id", "t_id", F.lit(1).cast("bigint").alias("links"))
+
+
+def chain_from_keys(pa: DataFrame, va: DataFrame, lt: DataFrame, keys: list[str]) -> DataFrame:
+    """Per payment id (and ``keys``), how the chain multiplies, from per-key inputs.
+
+    ``pa`` is shaped like :func:`payment_keys`, ``va`` like :func:`voucher_keys`
+    and ``lt`` like :func:`link_keys`. Every measure is linear in their counts
+    and sums, so the inputs may also hold several partial rows per key (for
+    example one per micro-batch): a link meeting ``n`` vouchers yields ``n``
+    chain rows, a link meeting none yields one with a NULL voucher amount, and a
+    payment without links yields one row. Columns: ``keys``, trx_id,
+    payment_rows, amount_sum, link_rows (NULL without a link), links (the link
+    count when ``va`` has one row per key), voucher_sum, chain_per_payment
+    (chain rows per payment row).
+    """
+    lk = lt.select(*keys, F.col("trx_id").alias("link_trx_id"), "t_id", F.col("links").alias("n_links"))
     cond = lk.t_id == va.voucher_id
     for k in keys:
         cond = cond & (lk[k] == va[k])
     lv = lk.join(va, cond, "left").select(
-        *[lk[k] for k in keys], "link_trx_id", F.coalesce("n_vouchers", F.lit(1)).alias("rows"), "voucher_sum"
+        *[lk[k] for k in keys],
+        "link_trx_id",
+        "n_links",
+        # A link with no voucher contributes its own row once, not once per voucher.
+        F.when(F.col("voucher_id").isNull(), F.col("n_links")).otherwise(F.col("n_links") * F.col("n_vouchers")).alias("rows"),
+        (F.col("n_links") * F.col("voucher_sum")).alias("vsum"),
     )
-    return lv.groupBy(*keys, F.col("link_trx_id").alias("trx_id")).agg(
+    la = lv.groupBy(*keys, F.col("link_trx_id").alias("trx_id")).agg(
         F.sum("rows").alias("link_rows"),
-        F.count(F.lit(1)).alias("links"),
-        F.sum("voucher_sum").alias("voucher_sum"),
+        F.sum("n_links").alias("links"),
+        F.sum("vsum").alias("voucher_sum"),
     )
+    j = pa.join(la, [*keys, "trx_id"], "left")
+    return j.withColumn("chain_per_payment", F.coalesce("link_rows", F.lit(1)))
 
 
 def keyed_chain(payments_m: DataFrame, links_m: DataFrame, vouchers_m: DataFrame, keys: list[str]) -> DataFrame:
@@ -189,35 +226,21 @@ def keyed_chain(payments_m: DataFrame, links_m: DataFrame, vouchers_m: DataFrame
 
     ``payments_m``, ``links_m`` and ``vouchers_m`` must already be cut to eligible
     payments, successful links and vouchers. Payments are aggregated per id,
-    links per payment id after meeting their vouchers per voucher id, and only
-    those aggregates are joined. NULL payment ids form one group that matches
-    nothing. Columns: ``keys``, trx_id, payment_rows, amount_sum, link_rows
-    (NULL without a link), links, voucher_sum, chain_per_payment (chain rows per
-    payment row).
+    vouchers per voucher id, and links meet their voucher aggregates before they
+    are aggregated per payment id; only aggregates are joined.
     """
-    pa = payments_m.groupBy(*keys, "trx_id").agg(
-        F.count(F.lit(1)).alias("payment_rows"), F.sum("amount").alias("amount_sum")
-    )
-    la = _link_aggregates(links_m, vouchers_m, keys)
-    j = pa.join(la, [*keys, "trx_id"], "left")
-    return j.withColumn("chain_per_payment", F.coalesce("link_rows", F.lit(1)))
+    return chain_from_keys(payment_keys(payments_m, keys), voucher_keys(vouchers_m, keys), link_rows(links_m, keys), keys)
 
 
-def purchase_totals(
-    payments_m: DataFrame, links_m: DataFrame, vouchers_m: DataFrame, month: OpenMonth | None = None
-) -> DataFrame:
-    """Monthly purchase and voucher counts and revenue, without materialising the fan-out.
+def chain_month_totals(k: DataFrame, month: OpenMonth | None = None) -> DataFrame:
+    """Monthly purchase figures from :func:`chain_from_keys` rows.
 
-    Equal to :func:`chain_totals` over :func:`payment_voucher_chain`: ``count``
-    of payment ids over chain rows is ``payment_rows * chain_per_payment`` for a
-    non-NULL id and 0 for NULL; the payment amount sum is ``amount_sum *
-    chain_per_payment``; each payment row adds its links' voucher sum; rows with
-    a link are ``payment_rows * link_rows``. With a fixed ``month`` the inputs
-    carry no month column; otherwise they carry one and each month is separate.
-    A month without eligible payments has no row.
+    ``count`` of payment ids over chain rows is ``payment_rows *
+    chain_per_payment`` for a non-NULL id and 0 for NULL; the payment amount
+    sum is ``amount_sum * chain_per_payment``; each payment row adds its links'
+    voucher sum; rows with a link are ``payment_rows * link_rows``. A month
+    without eligible payments has no row.
     """
-    keys = [] if month is not None else ["month"]
-    k = keyed_chain(payments_m, links_m, vouchers_m, keys)
     counted = F.when(
         F.col("trx_id").isNotNull(), F.col("payment_rows") * F.col("chain_per_payment")
     ).otherwise(F.lit(0))
@@ -233,6 +256,19 @@ def purchase_totals(
     )
 
 
+def purchase_totals(
+    payments_m: DataFrame, links_m: DataFrame, vouchers_m: DataFrame, month: OpenMonth | None = None
+) -> DataFrame:
+    """Monthly purchase and voucher counts and revenue, without materialising the fan-out.
+
+    Equal to :func:`chain_totals` over :func:`payment_voucher_chain`. With a
+    fixed ``month`` the inputs carry no month column; otherwise they carry one
+    and each month is separate.
+    """
+    keys = [] if month is not None else ["month"]
+    return chain_month_totals(keyed_chain(payments_m, links_m, vouchers_m, keys), month)
+
+
 def monthly_purchases(
     payments: DataFrame,
     links: DataFrame,

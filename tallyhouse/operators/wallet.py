@@ -80,6 +80,28 @@ def _split_measures(weight) -> list:
     ]
 
 
+def event_groups(events: DataFrame, keys: list) -> DataFrame:
+    """Accepted events with a publisher id per (``keys``, publisher, class): rows and amount."""
+    df = events.where(accepted("accepted") & F.col("publisher_id").isNotNull())
+    return df.groupBy(*keys, "publisher_id", is_redemption("product").alias("redeem")).agg(
+        F.count(F.lit(1)).alias("events"), F.sum("amount").alias("amount_sum")
+    )
+
+
+def totals_from_groups(groups: DataFrame, publishers: DataFrame, group) -> DataFrame:
+    """The four wallet measures per ``group`` from event groups.
+
+    ``groups`` is shaped like :func:`event_groups`; several partial rows per key
+    (for example one per micro-batch) are fine, as every measure is a sum. Each
+    group is weighted by how many times its publisher is listed: the dimension
+    collapses to one row per id, at most its own size, which the planner
+    broadcasts when small.
+    """
+    listed = publishers.groupBy("id").agg(F.count(F.lit(1)).alias("listed"))
+    j = groups.join(listed, groups.publisher_id == listed.id, "inner")
+    return j.groupBy(group).agg(*_split_measures(F.col("listed")))
+
+
 def wallet_totals(
     events: DataFrame, publishers: DataFrame, month: OpenMonth | None, by: tuple[str, Column] | None = None
 ) -> DataFrame:
@@ -87,17 +109,13 @@ def wallet_totals(
 
     By default the period is the UTC month: ``month`` fixed gives zero rows or
     one, ``month`` None one row per month with activity. ``by`` names another
-    period column, e.g. the UTC day. The publisher dimension is collapsed to one
-    row per id with its listing count, which is at most its own size and is
-    broadcast by the planner when small.
+    period column, e.g. the UTC day.
     """
     if by is None and month is None:
         by = ("month", utc_month(events, "updated_at"))
-    listed = publishers.groupBy("id").agg(F.count(F.lit(1)).alias("listed"))
     g = _event_groups(events, month, by)
-    j = g.join(listed, g.publisher_id == listed.id, "inner")
     group = F.col(by[0]) if by is not None else F.lit(month.start).alias("month")
-    return j.groupBy(group).agg(*_split_measures(F.col("listed")))
+    return totals_from_groups(g, publishers, group)
 
 
 def publisher_activity(events: DataFrame, publishers: DataFrame) -> DataFrame:

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.expressions import accepted, is_redemption, merchant_matches, utc_month
-from tallyhouse.plans.reports import unit_measures
-from tallyhouse.schemas import MERCHANT_TOKEN, RAW_UNIT
-from tallyhouse.sources.tables import Tables
+from tallyhouse.operators import reconcile, wallet
+from tallyhouse.plans.reports import merge_by_month
+from tallyhouse.schemas import MEASURES, MERCHANT_TOKEN, RAW_UNIT
 from tallyhouse.streaming.sinks import batch_writer, latest_per_key
 from tallyhouse.streaming.sources import fact_stream
 
@@ -174,57 +174,77 @@ def _tagged(df: DataFrame, source: str) -> DataFrame:
     return df.select(F.lit(source).alias("source"), *cols)
 
 
-def _bronze_writer(spark: SparkSession, folder: str, publishers: DataFrame, unit: str, token: str):
+# Per-key aggregates each micro-batch stores, with the schema of an empty table.
+_SILVER_SCHEMAS: dict[str, str] = {
+    "payments": "month date, trx_id bigint, payment_rows bigint, amount_sum bigint",
+    "voucher_links": "month date, trx_id bigint, t_id bigint, links bigint",
+    "vouchers": "month date, voucher_id bigint, n_vouchers bigint, voucher_sum bigint",
+    "wallet_events": "month date, publisher_id bigint, redeem boolean, events bigint, amount_sum bigint",
+}
+
+
+def _batch_aggregates(keyed: DataFrame, token: str) -> dict[str, DataFrame]:
+    """One micro-batch's rows collapsed to the per-key aggregates the live month needs."""
+
+    def rows(table: str) -> DataFrame:
+        return keyed.where(F.col("source") == F.lit(table))
+
+    pay = rows("payments").where(accepted("accepted") & merchant_matches("merchant", token))
+    lnk = rows("voucher_links").where(accepted("status"))
+    return {
+        "payments": reconcile.payment_keys(pay, ["month"]),
+        "voucher_links": reconcile.link_keys(lnk, ["month"]),
+        "vouchers": reconcile.voucher_keys(rows("vouchers"), ["month"]),
+        "wallet_events": wallet.event_groups(rows("wallet_events"), ["month"]),
+    }
+
+
+def _silver_writer(spark: SparkSession, folder: str, publishers: DataFrame, unit: str, token: str):
     """``foreachBatch`` body of :func:`live_month_totals`.
 
-    1. Write the batch's rows of each table to ``bronze/<table>``, partitioned by
-       (month, batch_id) with dynamic overwrite: a replayed batch replaces its
-       own files.
-    2. Recompute the months the batch touched from the bronze tables, reading
-       only those month partitions, and write them to ``updates/batch_id=N``.
+    1. Collapse the batch to per-key aggregates (eligible payments per payment
+       id, successful links per payment and voucher id, vouchers per voucher id,
+       accepted events per publisher and class) and write each to
+       ``silver/<table>``, partitioned by (month, batch_id) with dynamic
+       overwrite, so a replayed batch replaces its own files.
+    2. Recompute the months the batch touched from those aggregates, reading
+       only the touched month partitions, and write them to ``updates/batch_id=N``.
+
+    The measures are linear in the aggregates, so partial rows of several
+    batches for one key add up exactly as the raw rows would.
     """
-    bronze = f"{folder}/bronze"
+    silver = f"{folder}/silver"
     updates = f"{folder}/updates"
-    keep = {
-        "payments": ["trx_id", "amount", "item", "merchant", "accepted", "updated_at"],
-        "voucher_links": ["trx_id", "t_id", "amount", "status", "updated_at"],
-        "vouchers": ["trx_id", "amount", "item", "updated_at"],
-        "wallet_events": ["publisher_id", "product", "amount", "accepted", "updated_at"],
-    }
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("month", utc_month(batch, "updated_at")).withColumn("batch_id", F.lit(batch_id))
-        keyed = keyed.persist()
+        keyed = batch.withColumn("month", utc_month(batch, "updated_at")).persist()
         months = [r.month for r in keyed.select("month").distinct().collect()]
-        for table, cols in keep.items():
-            part = keyed.where(F.col("source") == F.lit(table)).select(*cols, "month", "batch_id")
+        for table, agg in _batch_aggregates(keyed, token).items():
             (
-                part.write.mode("overwrite")
+                agg.withColumn("batch_id", F.lit(batch_id))
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("month", "batch_id")
-                .parquet(f"{bronze}/{table}")
+                .parquet(f"{silver}/{table}")
             )
         keyed.unpersist()
         if not months:
             return
-        frames = {}
-        for table, cols in keep.items():
-            path = f"{bronze}/{table}"
+        parts = {}
+        for table, schema in _SILVER_SCHEMAS.items():
+            path = f"{silver}/{table}"
+            cols = [c.split()[0] for c in schema.split(", ")]
             if _has_files(spark, path):
-                df = spark.read.parquet(path).where(F.col("month").isin(months)).select(*cols)
+                parts[table] = spark.read.parquet(path).where(F.col("month").isin(months)).select(*cols)
             else:
-                df = spark.createDataFrame([], ", ".join(f"{c} {FACT_STREAM_COLUMNS[c]}" for c in cols))
-            frames[table] = df
-        tables = Tables(
-            payments=frames["payments"],
-            voucher_links=frames["voucher_links"],
-            vouchers=frames["vouchers"],
-            wallet_events=frames["wallet_events"],
-            publishers=publishers,
-            monthly_history=None,
-            external_current=None,
+                parts[table] = spark.createDataFrame([], schema)
+        vouchers = parts["vouchers"].groupBy("month", "voucher_id").agg(
+            F.sum("n_vouchers").alias("n_vouchers"), F.sum("voucher_sum").alias("voucher_sum")
         )
-        rows = unit_measures(tables, None, unit, token).where(F.col("month").isin(months))
+        chain = reconcile.chain_from_keys(parts["payments"], vouchers, parts["voucher_links"], ["month"])
+        purchases = reconcile.chain_month_totals(chain)
+        wallet_rows = wallet.totals_from_groups(parts["wallet_events"], publishers, F.col("month"))
+        rows = merge_by_month(purchases, wallet_rows).select(F.lit(unit).alias("type"), "month", *MEASURES)
         rows.write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
 
     return run
@@ -251,10 +271,12 @@ def live_month_totals(
 
     The four streams are unioned into one query, so their rows arrive in any
     interleaving. Instead of stream-stream joins, which would need watermarks and
-    would drop a link arriving long after its payment, each micro-batch appends
-    the raw rows to month-partitioned bronze tables and recomputes the months it
-    touched with the batch plan. The result equals the backfill of every month
-    however the rows were batched or ordered.
+    would drop a link arriving long after its payment, each micro-batch stores
+    its rows as per-key aggregates in month-partitioned tables and recomputes
+    the months it touched from those aggregates: events shrink to one row per
+    (month, publisher, class) per batch, and repeated payment or voucher ids to
+    one row each. The result equals the backfill of every month however the
+    rows were batched or ordered.
     """
     streams = [
         _tagged(fact_stream(spark, paths[t], t, max_files_per_trigger), t)
@@ -263,7 +285,7 @@ def live_month_totals(
     union = streams[0]
     for s in streams[1:]:
         union = union.unionByName(s)
-    writer = union.writeStream.foreachBatch(_bronze_writer(spark, folder, publishers, unit, token))
+    writer = union.writeStream.foreachBatch(_silver_writer(spark, folder, publishers, unit, token))
     _start(writer, folder, trigger_once)
     values = [
         "type",

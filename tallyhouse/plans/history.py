@@ -1,9 +1,9 @@
 """Monthly history: closing a month, rebuilding months from raw facts, checking and trending.
 
 History is the pre-aggregated store the reports read. It is small (two units,
-one row per month each), but the jobs that write it are written so that a rerun
-or a restart after a lost executor leaves the same table: every write replaces
-whole month partitions and never appends.
+one row per month each). The jobs that write it commit a complete new version
+of their output on every run and never change an earlier one, so a rerun or a
+restart after a lost executor leaves the same visible table.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.expressions import OpenMonth, month_start, resolve_as_of
 from tallyhouse.plans.reports import unit_measures
 from tallyhouse.schemas import EXTERNAL_UNIT, MEASURES, RAW_UNIT, SCHEMAS
-from tallyhouse.sources.store import table_exists, write_table
+from tallyhouse.sources.store import read_latest, write_table
 from tallyhouse.sources.tables import Tables
 
 HISTORY_COLUMNS: tuple[str, ...] = tuple(f.name for f in SCHEMAS["monthly_history"].fields)
@@ -32,15 +32,13 @@ def history_backfill(tables: Tables, unit: str = RAW_UNIT) -> DataFrame:
     return unit_measures(tables, None, unit).select(*HISTORY_COLUMNS)
 
 
-def write_backfill(tables: Tables, path: str, unit: str = RAW_UNIT) -> DataFrame:
-    """Write :func:`history_backfill` partitioned by month and return the stored table.
+def write_backfill(tables: Tables, folder: str, unit: str = RAW_UNIT) -> DataFrame:
+    """Write :func:`history_backfill` as a new run partitioned by month and return it.
 
-    Each month partition is replaced whole (dynamic overwrite), so a restart after
-    a stop rewrites the months it had written instead of duplicating them.
+    A run holds every month once; a restart after a stop commits a new complete
+    run instead of adding months to a half-written one.
     """
-    return write_table(history_backfill(tables, unit), path, partition_by=["month"], dynamic=True).select(
-        *HISTORY_COLUMNS
-    )
+    return write_table(history_backfill(tables, unit), folder, partition_by=["month"]).select(*HISTORY_COLUMNS)
 
 
 def close_month_rows(history: DataFrame, live: DataFrame, close_month: date, unit: str = RAW_UNIT) -> DataFrame:
@@ -73,26 +71,19 @@ def close_month(
     store_path: str,
     unit: str = RAW_UNIT,
 ) -> DataFrame:
-    """Close a month into a month-partitioned history store and return the store.
+    """Close a month into a versioned history store and return the new version.
 
-    The first run seeds the store from ``tables.monthly_history``. Each run then
-    rewrites only the partition of the closed month, computed from the store's
-    own rows of that month and the live measures, so other months are never
-    touched and a rerun gives the same table.
+    The base is the store's newest committed version, or ``tables.monthly_history``
+    when the store is empty. The new version is the base with the unit's rows of
+    the closed month replaced by the live row; other units and months are copied
+    unchanged. Closing the same month again replaces the row with an identical
+    one, so reruns give the same table.
     """
     m = month_start(close_month_date)
-    if not table_exists(spark, store_path):
-        write_table(tables.monthly_history.select(*HISTORY_COLUMNS), store_path, partition_by=["month"])
-    stored = spark.read.parquet(store_path).select(*HISTORY_COLUMNS)
-    month_rows = stored.where(F.col("month") == F.lit(m))
+    base = read_latest(spark, store_path)
+    base = (base if base is not None else tables.monthly_history).select(*HISTORY_COLUMNS)
     live = unit_measures(tables, OpenMonth.of(m), unit).select(*HISTORY_COLUMNS)
-    new_month = close_month_rows(month_rows, live, m, unit)
-    # The partition is read and rewritten in one job; staging it first keeps the
-    # read from seeing its own half-written output.
-    staging = f"{store_path}/_staging/month={m.isoformat()}"
-    staged = write_table(new_month, staging)
-    write_table(staged.select(*HISTORY_COLUMNS), store_path, partition_by=["month"], dynamic=True)
-    return spark.read.parquet(store_path).select(*HISTORY_COLUMNS)
+    return write_table(close_month_rows(base, live, m, unit), store_path).select(*HISTORY_COLUMNS)
 
 
 def history_problems(history: DataFrame, as_of: date | None = None) -> DataFrame:

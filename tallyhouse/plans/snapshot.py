@@ -1,10 +1,12 @@
 """Stored report snapshots, reused while fresh and rebuilt when stale.
 
-Snapshots live in a Parquet table partitioned by (month, report). A fresh one
+Snapshots are appended to a store, one committed run per rebuild, and the
+store's view holds the newest snapshot per (report, month). A fresh one
 (computed less than ``ttl`` seconds ago, for the same open month) is returned
-as stored without reading any fact table; a stale or missing one is rebuilt
-and replaces its own partition only. The month is part of the key, so a young
-snapshot of last month is never served after the month changes.
+as stored without reading any fact table; a stale or missing one is rebuilt,
+and the rebuilt row supersedes the old one in the view. The month is part of
+the key, so a young snapshot of last month is never served after the month
+changes.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.expressions import month_start, resolve_as_of
 from tallyhouse.plans.reports import REPORT_NAMES, live_month, named_report
 from tallyhouse.schemas import REPORT_MEASURES
-from tallyhouse.sources.store import table_exists, write_table
+from tallyhouse.sources.store import read_runs, write_table
 from tallyhouse.sources.tables import Tables
 
 DEFAULT_TTL_SECONDS = 600
@@ -31,17 +33,30 @@ def _utc(now: datetime | None) -> datetime:
     return now.replace(tzinfo=timezone.utc) if now.tzinfo is None else now.astimezone(timezone.utc)
 
 
-def fresh_reports(spark: SparkSession, store_path: str, month: date, now: datetime, ttl_seconds: int) -> set[str]:
-    """Names of the reports with a snapshot of ``month`` younger than ``ttl_seconds``.
+def stored_snapshots(spark: SparkSession, store_path: str, month: date) -> DataFrame | None:
+    """The newest stored snapshot per report of ``month``, or None for an empty store.
 
-    Reads only the store's partitions of that month and returns at most one
-    name per report.
+    Reads only the month partitions of each committed run; the number of rows
+    per report and month is the number of rebuilds, a handful.
     """
-    if not table_exists(spark, store_path):
+    runs = read_runs(spark, store_path)
+    if runs is None:
+        return None
+    stored = runs.where(F.col("month") == F.lit(month))
+    values = [c for c in SNAPSHOT_COLUMNS if c not in ("report", "month")]
+    newest = stored.groupBy("report", "month").agg(
+        F.max_by(F.struct(*[F.col(c) for c in values]), F.col("computed_at")).alias("_s")
+    )
+    return newest.select("report", "month", *[F.col(f"_s.{c}").alias(c) for c in values])
+
+
+def fresh_reports(spark: SparkSession, store_path: str, month: date, now: datetime, ttl_seconds: int) -> set[str]:
+    """Names of the reports whose newest snapshot of ``month`` is younger than ``ttl_seconds``."""
+    stored = stored_snapshots(spark, store_path, month)
+    if stored is None:
         return set()
     cutoff = now - timedelta(seconds=ttl_seconds)
-    stored = spark.read.parquet(store_path).where(F.col("month") == F.lit(month))
-    rows = stored.where(F.col("computed_at") > F.lit(cutoff)).select("report").distinct().collect()
+    rows = stored.where(F.col("computed_at") > F.lit(cutoff)).select("report").collect()
     return {r.report for r in rows}
 
 
@@ -55,9 +70,9 @@ def report_snapshots(
 ) -> DataFrame:
     """The three reports of the open month, from the store where fresh, else rebuilt.
 
-    Rebuilt reports share one live month and are written with dynamic partition
-    overwrite, so a rerun after a stop leaves exactly one snapshot per report and
-    month.
+    Rebuilt reports share one live month and are committed as one new run; the
+    store's view keeps the newest per report and month, so a rerun after a stop
+    still shows exactly one snapshot per report and month.
     """
     d = resolve_as_of(as_of)
     m = month_start(d)
@@ -72,6 +87,5 @@ def report_snapshots(
         rebuilt = rebuilt.select(
             "report", F.lit(m).alias("month"), F.lit(now).cast("timestamp").alias("computed_at"), *REPORT_MEASURES, "margin"
         )
-        write_table(rebuilt, store_path, partition_by=["month", "report"], dynamic=True)
-    stored = spark.read.parquet(store_path).where(F.col("month") == F.lit(m))
-    return stored.select(*SNAPSHOT_COLUMNS)
+        write_table(rebuilt, store_path, partition_by=["month"])
+    return stored_snapshots(spark, store_path, m).select(*SNAPSHOT_COLUMNS)

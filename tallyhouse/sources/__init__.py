@@ -1,6 +1,6 @@
 """Inputs and stored tables."""
 
-from tallyhouse.sources.store import job_folder, shared_root, table_exists, write_table
+from tallyhouse.sources.store import job_folder, read_latest, shared_root, table_exists, write_table
 from tallyhouse.sources.tables import SchemaMismatch, Tables, check_schema, conform, read_table
 
 __all__ = [
@@ -9,6 +9,7 @@ __all__ = [
     "check_schema",
     "conform",
     "job_folder",
+    "read_latest",
     "read_table",
     "shared_root",
     "table_exists",

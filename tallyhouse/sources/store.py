@@ -3,15 +3,24 @@
 Jobs write to a shared folder that every executor can reach. It is the
 session's ``spark.checkpoint.dir``; when that is unset, the session's
 ``spark.sql.warehouse.dir``, the catalog's own location for managed tables.
-Writes go through Spark's commit protocol, so a lost executor only retries its
-tasks and a rerun of the same job overwrites the same folders.
+
+Nothing is ever overwritten or deleted. Every write goes to a new
+``run=<id>`` folder with Spark's ``errorifexists`` mode and counts once it is
+committed (its ``_SUCCESS`` marker exists); readers take the newest committed
+run. A job that stops half-way leaves an uncommitted folder that no reader
+sees, and a rerun simply commits a newer run, so reruns and restarts after a
+lost executor give the same visible table. Outputs of micro-batches are kept
+per batch id the same way, one committed attempt per batch.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,36 +43,115 @@ def job_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
     return f"{shared_root(spark)}/tallyhouse/{job}/{inputs_key(tables_dir)}"
 
 
-def write_table(
-    df: DataFrame,
-    path: str,
-    partition_by: list[str] | None = None,
-    dynamic: bool = False,
-) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the stored table read back.
+def new_run_id() -> str:
+    """A run id that sorts by creation time and never repeats."""
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
-    With ``dynamic`` only the partitions present in ``df`` are replaced and all
-    others are left as they are, which makes per-partition rewrites idempotent.
-    """
-    writer = df.write.mode("overwrite")
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob ``pattern``, in one listing call."""
+    p, fs = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return sorted(str(st.getPath()) for st in found) if found is not None else []
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether the write into ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    p, fs = _fs(spark, f"{path}/_SUCCESS")
+    return bool(fs.exists(p))
+
+
+def _parent(path: str) -> str:
+    return path.rsplit("/", 1)[0]
+
+
+def committed_runs(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the committed ``run=<id>`` folders under ``folder``, oldest first."""
+    return [_parent(m) for m in _glob(spark, f"{folder.rstrip('/')}/run=*/_SUCCESS")]
+
+
+def latest_run(spark: SparkSession, folder: str) -> str | None:
+    """Path of the newest committed run under ``folder``, or None."""
+    runs = committed_runs(spark, folder)
+    return runs[-1] if runs else None
+
+
+def table_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds at least one committed run."""
+    return latest_run(spark, folder) is not None
+
+
+def read_latest(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The newest committed run of the table stored under ``folder``, or None."""
+    path = latest_run(spark, folder)
+    return spark.read.parquet(path) if path else None
+
+
+def read_runs(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Every committed run under ``folder`` together, with its ``run`` id as a column, or None."""
+    runs = committed_runs(spark, folder)
+    if not runs:
+        return None
+    return spark.read.option("basePath", folder).parquet(*runs)
+
+
+def write_table(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new run under ``folder`` and return that run read back."""
+    path = f"{folder.rstrip('/')}/run={new_run_id()}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a stored table with committed data exists at ``path``.
+def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch's output as a new attempt under ``folder/batch=<id>``."""
+    path = f"{folder.rstrip('/')}/batch={batch_id:012d}/run={new_run_id()}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def committed_batches(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Per batch id under ``folder``, the path of one committed attempt (the newest)."""
+    found: dict[int, str] = {}
+    for marker in _glob(spark, f"{folder.rstrip('/')}/batch=*/run=*/_SUCCESS"):
+        run = _parent(marker)
+        batch = int(run.rsplit("/batch=", 1)[1].split("/", 1)[0])
+        found[batch] = max(found.get(batch, run), run)
+    return found
 
-    Committed files and partition folders are visible entries; a write that
-    stopped half-way leaves only hidden staging entries (``_temporary``,
-    ``.spark-staging-*``), which do not count.
+
+def read_batches(spark: SparkSession, folder: str, months: list | None = None) -> DataFrame | None:
+    """All committed micro-batch outputs under ``folder`` with their ``batch_id``, or None.
+
+    One committed attempt per batch is read, so a batch replayed after a failure
+    is never counted twice. The batch id is the ``batch`` folder's value. With
+    ``months``, outputs partitioned by month are read only in those months'
+    folders, found by one listing, so the files of other months are never listed.
     """
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return False
-    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hadoop_path))
+    runs = list(committed_batches(spark, folder).values())
+    if not runs:
+        return None
+    if months is not None:
+        wanted = {f"month={m.isoformat()}" for m in months}
+        chosen = set(runs)
+        paths = [
+            d
+            for d in _glob(spark, f"{folder.rstrip('/')}/batch=*/run=*/month=*")
+            if _parent(d) in chosen and d.rsplit("/", 1)[1] in wanted
+        ]
+        if not paths:
+            return None
+    else:
+        paths = runs
+    df = spark.read.option("basePath", folder).parquet(*paths)
+    return df.withColumn("batch_id", F.col("batch").cast("long")).drop("batch", "run")

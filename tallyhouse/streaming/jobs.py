@@ -22,6 +22,7 @@ from tallyhouse.functions.expressions import accepted, is_redemption, merchant_m
 from tallyhouse.operators import reconcile, wallet
 from tallyhouse.plans.reports import merge_by_month
 from tallyhouse.schemas import MEASURES, MERCHANT_TOKEN, RAW_UNIT
+from tallyhouse.sources.store import read_batches, write_batch
 from tallyhouse.streaming.sinks import batch_writer, latest_per_key
 from tallyhouse.streaming.sources import fact_stream
 
@@ -204,11 +205,12 @@ def _silver_writer(spark: SparkSession, folder: str, publishers: DataFrame, unit
 
     1. Collapse the batch to per-key aggregates (eligible payments per payment
        id, successful links per payment and voucher id, vouchers per voucher id,
-       accepted events per publisher and class) and write each to
-       ``silver/<table>``, partitioned by (month, batch_id) with dynamic
-       overwrite, so a replayed batch replaces its own files.
+       accepted events per publisher and class) and commit each under
+       ``silver/<table>/batch=<id>``, partitioned by month; a replayed batch
+       commits another attempt and readers take one attempt per batch.
     2. Recompute the months the batch touched from those aggregates, reading
-       only the touched month partitions, and write them to ``updates/batch_id=N``.
+       only the touched month partitions, and commit them under
+       ``updates/batch=<id>``.
 
     The measures are linear in the aggregates, so partial rows of several
     batches for one key add up exactly as the raw rows would.
@@ -220,24 +222,18 @@ def _silver_writer(spark: SparkSession, folder: str, publishers: DataFrame, unit
         keyed = batch.withColumn("month", utc_month(batch, "updated_at")).persist()
         months = [r.month for r in keyed.select("month").distinct().collect()]
         for table, agg in _batch_aggregates(keyed, token).items():
-            (
-                agg.withColumn("batch_id", F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("month", "batch_id")
-                .parquet(f"{silver}/{table}")
-            )
+            write_batch(agg, f"{silver}/{table}", batch_id, partition_by=["month"])
         keyed.unpersist()
         if not months:
             return
         parts = {}
         for table, schema in _SILVER_SCHEMAS.items():
-            path = f"{silver}/{table}"
             cols = [c.split()[0] for c in schema.split(", ")]
-            if _has_files(spark, path):
-                parts[table] = spark.read.parquet(path).where(F.col("month").isin(months)).select(*cols)
-            else:
+            stored = read_batches(spark, f"{silver}/{table}", months)
+            if stored is None:
                 parts[table] = spark.createDataFrame([], schema)
+            else:
+                parts[table] = stored.where(F.col("month").isin(months)).select(*cols)
         vouchers = parts["vouchers"].groupBy("month", "voucher_id").agg(
             F.sum("n_vouchers").alias("n_vouchers"), F.sum("voucher_sum").alias("voucher_sum")
         )
@@ -245,18 +241,11 @@ def _silver_writer(spark: SparkSession, folder: str, publishers: DataFrame, unit
         purchases = reconcile.chain_month_totals(chain)
         wallet_rows = wallet.totals_from_groups(parts["wallet_events"], publishers, F.col("month"))
         rows = merge_by_month(purchases, wallet_rows).select(F.lit(unit).alias("type"), "month", *MEASURES)
-        rows.write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
+        write_batch(rows, updates, batch_id)
 
     return run
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
 def live_month_totals(
     spark: SparkSession,
     paths: dict[str, str],

@@ -1,11 +1,12 @@
 """An idempotent results table for streaming aggregates.
 
 Update-mode aggregations emit, per micro-batch, the new totals of the keys the
-batch touched. Each batch's rows are written to their own ``batch_id=N``
-folder with overwrite, so a batch replayed after a failure replaces its own
-output instead of adding to it. The current result is the newest row per key,
-found with ``max_by`` over the batch id, a plain aggregate that pre-aggregates
-per task.
+batch touched. Each batch's rows are committed as their own attempt under
+``batch=<id>``; a batch replayed after a failure commits another attempt with
+the same rows, and readers take one committed attempt per batch, so nothing is
+counted twice and nothing is ever overwritten. The current result is the
+newest row per key, found with ``max_by`` over the batch id, a plain
+aggregate that pre-aggregates per task.
 """
 
 from __future__ import annotations
@@ -15,32 +16,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.store import table_exists
+from tallyhouse.sources.store import read_batches, write_batch
 
 
 def batch_writer(updates_path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch to ``updates_path/batch_id=N``."""
+    """A ``foreachBatch`` function committing each batch under ``updates_path/batch=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
+        write_batch(batch, updates_path, batch_id)
 
     return write
 
 
 def latest_per_key(spark: SparkSession, updates_path: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
-    """The newest row per key across all written batches; empty with ``schema`` before any batch."""
-    if not _any_batch(spark, updates_path):
+    """The newest row per key across all committed batches; empty with ``schema`` before any batch."""
+    log = read_batches(spark, updates_path)
+    if log is None:
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(updates_path)
     row = F.struct(*[F.col(v) for v in values])
     newest = log.groupBy(*keys).agg(F.max_by(row, F.col("batch_id")).alias("_row"))
     return newest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
-
-
-def _any_batch(spark: SparkSession, updates_path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(updates_path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return False
-    return any(table_exists(spark, str(s.getPath())) for s in fs.listStatus(p) if s.isDirectory())

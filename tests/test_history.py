@@ -65,9 +65,11 @@ def test_dashboard_writes_all_tables_for_one_month(spark, scratch_dir):
     rows = dashboard.dashboard_refresh(spark, frames(spark), out, AS_OF).collect()
     assert {r.report for r in rows} == {"main", "idv", "ndi"}
     assert {r.month for r in rows} == {date(2024, 3, 1)}
-    assert spark.read.parquet(f"{out}/kpi_cards").count() == 4
-    assert spark.read.parquet(f"{out}/revenue_share").count() == 2
-    assert spark.read.parquet(f"{out}/unit_summary").count() == 7
+    from tallyhouse.sources.store import read_latest
+
+    assert read_latest(spark, f"{out}/kpi_cards").count() == 4
+    assert read_latest(spark, f"{out}/revenue_share").count() == 2
+    assert read_latest(spark, f"{out}/unit_summary").count() == 7
 
 
 def test_dashboard_fails_before_writing_on_missing_column(spark, scratch_dir):
@@ -104,3 +106,38 @@ def test_sql_query_matches_the_dataframe_report(spark, scratch_dir):
     finally:
         spark.conf.unset(jobs.AS_OF_SETTING)
     assert tuple(via_sql) == tuple(via_df) == golden.REPORTS["main"]
+
+
+def test_stored_tables_are_never_overwritten(spark, scratch_dir):
+    from tallyhouse.sources.store import committed_runs, read_latest, write_table
+
+    folder = f"{scratch_dir}/table"
+    write_table(spark.createDataFrame([(1,)], "x int"), folder)
+    write_table(spark.createDataFrame([(2,)], "x int"), folder)
+    assert len(committed_runs(spark, folder)) == 2
+    assert [r.x for r in read_latest(spark, folder).collect()] == [2]
+
+
+def test_uncommitted_runs_are_invisible(spark, scratch_dir):
+    import os
+
+    from tallyhouse.sources.store import read_latest, write_table
+
+    folder = f"{scratch_dir}/table"
+    write_table(spark.createDataFrame([(1,)], "x int"), folder)
+    # A run folder without its _SUCCESS marker, as a write stopped half-way leaves it.
+    os.makedirs(f"{folder}/run=99999999T999999999999-deadbeef")
+    spark.createDataFrame([(9,)], "x int").write.parquet(f"{folder}/run=99999999T999999999999-deadbeef/part")
+    assert [r.x for r in read_latest(spark, folder).collect()] == [1]
+
+
+def test_dashboard_keeps_files_already_in_out_dir(spark, scratch_dir):
+    import os
+
+    out = f"{scratch_dir}/dash"
+    os.makedirs(out)
+    with open(f"{out}/notes.txt", "w") as f:
+        f.write("kept")
+    dashboard.dashboard_refresh(spark, frames(spark), out, AS_OF)
+    dashboard.dashboard_refresh(spark, frames(spark), out, AS_OF)
+    assert open(f"{out}/notes.txt").read() == "kept"

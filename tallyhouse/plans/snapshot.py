@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.expressions import month_start, resolve_as_of
 from tallyhouse.plans.reports import REPORT_NAMES, live_month, named_report
 from tallyhouse.schemas import REPORT_MEASURES
-from tallyhouse.sources.store import read_runs, write_table
+from tallyhouse.sources.store import committed_runs, write_table
 from tallyhouse.sources.tables import Tables
 
 DEFAULT_TTL_SECONDS = 600
@@ -33,21 +33,39 @@ def _utc(now: datetime | None) -> datetime:
     return now.replace(tzinfo=timezone.utc) if now.tzinfo is None else now.astimezone(timezone.utc)
 
 
+# Newest runs of a month read before falling back to all of them; a rebuild
+# writes every stale report at once, so the newest run usually holds all three.
+RECENT_RUNS = 8
+
+
+def _month_folder(store_path: str, month: date) -> str:
+    return f"{store_path.rstrip('/')}/month={month.isoformat()}"
+
+
 def stored_snapshots(spark: SparkSession, store_path: str, month: date) -> DataFrame | None:
-    """The newest stored snapshot per report of ``month``, or None for an empty store.
+    """The newest stored snapshot per report of ``month``, or None when there is none.
 
-    Reads only the month partitions of each committed run; the number of rows
-    per report and month is the number of rebuilds, a handful.
+    Runs are kept per month, so other months are never listed. The newest few
+    runs are read first; only if a report is missing from them are all of the
+    month's runs read.
     """
-    runs = read_runs(spark, store_path)
-    if runs is None:
+    folder = _month_folder(store_path, month)
+    runs = committed_runs(spark, folder)
+    if not runs:
         return None
-    stored = runs.where(F.col("month") == F.lit(month))
     values = [c for c in SNAPSHOT_COLUMNS if c not in ("report", "month")]
-    newest = stored.groupBy("report", "month").agg(
-        F.max_by(F.struct(*[F.col(c) for c in values]), F.col("computed_at")).alias("_s")
-    )
-    return newest.select("report", "month", *[F.col(f"_s.{c}").alias(c) for c in values])
+
+    def newest(paths: list[str]) -> DataFrame:
+        stored = spark.read.option("basePath", folder).parquet(*paths)
+        best = stored.groupBy("report", "month").agg(
+            F.max_by(F.struct(*[F.col(c) for c in values]), F.col("computed_at")).alias("_s")
+        )
+        return best.select("report", "month", *[F.col(f"_s.{c}").alias(c) for c in values])
+
+    recent = newest(runs[-RECENT_RUNS:])
+    if len(runs) > RECENT_RUNS and {r.report for r in recent.select("report").collect()} != set(REPORT_NAMES):
+        return newest(runs)
+    return recent
 
 
 def fresh_reports(spark: SparkSession, store_path: str, month: date, now: datetime, ttl_seconds: int) -> set[str]:
@@ -87,5 +105,5 @@ def report_snapshots(
         rebuilt = rebuilt.select(
             "report", F.lit(m).alias("month"), F.lit(now).cast("timestamp").alias("computed_at"), *REPORT_MEASURES, "margin"
         )
-        write_table(rebuilt, store_path, partition_by=["month"])
+        write_table(rebuilt, _month_folder(store_path, m))
     return stored_snapshots(spark, store_path, m).select(*SNAPSHOT_COLUMNS)

@@ -93,14 +93,6 @@ def read_latest(spark: SparkSession, folder: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def read_runs(spark: SparkSession, folder: str) -> DataFrame | None:
-    """Every committed run under ``folder`` together, with its ``run`` id as a column, or None."""
-    runs = committed_runs(spark, folder)
-    if not runs:
-        return None
-    return spark.read.option("basePath", folder).parquet(*runs)
-
-
 def write_table(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new run under ``folder`` and return that run read back."""
     path = f"{folder.rstrip('/')}/run={new_run_id()}"

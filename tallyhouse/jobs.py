@@ -16,9 +16,21 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import __version__
-from tallyhouse.functions.expressions import OpenMonth, month_start, resolve_as_of
+from tallyhouse.functions.expressions import (
+    OpenMonth,
+    merchant_like,
+    merchant_matches,
+    month_start,
+    month_start_instant,
+    resolve_as_of,
+    utc_date,
+    utc_month,
+)
+from tallyhouse.functions.expressions import count_label as expr_count_label
+from tallyhouse.functions.expressions import money_label as expr_money_label
 from tallyhouse.operators import reconcile, totals, wallet
 from tallyhouse.plans import audits, dashboard, estimates, history, reports, snapshot, summaries
 from tallyhouse.plans.sql import BUSINESS_REPORT_SQL, sql_query as run_sql
@@ -262,8 +274,6 @@ def filter_successful(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_merchant(spark: SparkSession, tables_dir: str, token: str = "IDV") -> DataFrame:
     """Payments whose upper-cased merchant contains the token, any month."""
-    from tallyhouse.functions.expressions import merchant_matches
-
     t = _read(spark, tables_dir, ("payments",))
     return t.payments.where(merchant_matches("merchant", token))
 
@@ -395,8 +405,6 @@ def join_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _purchases_and_wallet(spark: SparkSession, tables_dir: str, wallet_cols: list[str]) -> DataFrame:
-    from pyspark.sql import functions as F
-
     t = _read(spark, tables_dir, ("payments",) + WALLET)
     pay = reconcile.eligible_payments(t.payments, None, keep_month=True)
     purchases = pay.groupBy("month").agg(F.count("trx_id").alias("total_trx"), F.sum("amount").alias("purchase"))
@@ -414,8 +422,6 @@ def project_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_unit(spark: SparkSession, tables_dir: str, unit: str = RAW_UNIT) -> DataFrame:
     """Monthly history rows of one unit, exact match."""
-    from pyspark.sql import functions as F
-
     h = _read(spark, tables_dir, ("monthly_history",)).monthly_history
     return h.where(F.col("type") == F.lit(unit))
 
@@ -443,18 +449,14 @@ def margin(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def money_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Money label of each stored month's purchase."""
-    from tallyhouse.functions.expressions import money_label as label
-
     h = _read(spark, tables_dir, ("monthly_history",)).monthly_history
-    return h.select("type", "month", "purchase", label("purchase").alias("label"))
+    return h.select("type", "month", "purchase", expr_money_label("purchase").alias("label"))
 
 
 def count_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count label of each stored month's total_trx."""
-    from tallyhouse.functions.expressions import count_label as label
-
     h = _read(spark, tables_dir, ("monthly_history",)).monthly_history
-    return h.select("type", "month", "total_trx", label("total_trx").alias("label"))
+    return h.select("type", "month", "total_trx", expr_count_label("total_trx").alias("label"))
 
 
 # History jobs
@@ -525,26 +527,18 @@ def daily_revenue(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame
 
 def timestamp_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each wallet event's update time and the first instant of its UTC month."""
-    from tallyhouse.functions.expressions import month_start_instant, utc_month
-
     e = _read(spark, tables_dir, ("wallet_events",)).wallet_events
     return e.select("updated_at", month_start_instant(utc_month(e, "updated_at")).alias("month_start"))
 
 
 def timestamp_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each payment's id, update time and UTC date."""
-    from tallyhouse.functions.expressions import utc_date
-
     p = _read(spark, tables_dir, ("payments",)).payments
     return p.select("trx_id", "updated_at", utc_date(p, "updated_at").alias("day"))
 
 
 def date_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct payment day and the first day of its month."""
-    from pyspark.sql import functions as F
-
-    from tallyhouse.functions.expressions import utc_date
-
     p = _read(spark, tables_dir, ("payments",)).payments
     days = p.select(utc_date(p, "updated_at").alias("day")).distinct()
     return days.select("day", F.trunc("day", "month").alias("month"))
@@ -552,16 +546,12 @@ def date_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upper_case(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct merchant and its Unicode upper-case form."""
-    from pyspark.sql import functions as F
-
     p = _read(spark, tables_dir, ("payments",)).payments
     return p.select("merchant").distinct().select("merchant", F.upper("merchant").alias("merchant_upper"))
 
 
 def like_match(spark: SparkSession, tables_dir: str, pattern: str = "%IDV%") -> DataFrame:
     """Each distinct merchant tested against the unit's wildcard pattern."""
-    from tallyhouse.functions.expressions import merchant_like
-
     p = _read(spark, tables_dir, ("payments",)).payments
     return p.select("merchant").distinct().select("merchant", merchant_like("merchant", pattern).alias("matches"))
 

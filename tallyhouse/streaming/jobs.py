@@ -151,9 +151,18 @@ def event_dedup(
     distinct = events.dropDuplicates(list(events.columns))
     out = f"{folder}/events"
     _start(distinct.writeStream.outputMode("append").format("parquet").option("path", out), folder, trigger_once)
+    if not _exists(spark, f"{out}/_spark_metadata"):
+        # A continuous query that has not committed its first batch yet.
+        return spark.createDataFrame([], events.schema)
     return spark.read.parquet(out).select(*events.columns)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 FACT_STREAM_COLUMNS: dict[str, str] = {
     "trx_id": "bigint",
     "t_id": "bigint",

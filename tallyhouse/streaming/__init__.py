@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep the monthly figures current as files arrive."""

@@ -232,25 +232,29 @@ def keyed_chain(payments_m: DataFrame, links_m: DataFrame, vouchers_m: DataFrame
     return chain_from_keys(payment_keys(payments_m, keys), voucher_keys(vouchers_m, keys), link_rows(links_m, keys), keys)
 
 
-def chain_month_totals(k: DataFrame, month: OpenMonth | None = None) -> DataFrame:
-    """Monthly purchase figures from :func:`chain_from_keys` rows.
+def chain_terms() -> dict[str, Column]:
+    """What one :func:`chain_from_keys` row adds to each purchase measure.
 
     ``count`` of payment ids over chain rows is ``payment_rows *
     chain_per_payment`` for a non-NULL id and 0 for NULL; the payment amount
     sum is ``amount_sum * chain_per_payment``; each payment row adds its links'
-    voucher sum; rows with a link are ``payment_rows * link_rows``. A month
-    without eligible payments has no row.
+    voucher sum; rows with a link are ``payment_rows * link_rows``.
     """
-    counted = F.when(
-        F.col("trx_id").isNotNull(), F.col("payment_rows") * F.col("chain_per_payment")
-    ).otherwise(F.lit(0))
+    return {
+        "total_trx": F.when(
+            F.col("trx_id").isNotNull(), F.col("payment_rows") * F.col("chain_per_payment")
+        ).otherwise(F.lit(0)),
+        "purchase": F.col("amount_sum") * F.col("chain_per_payment"),
+        "idv_voucher": F.col("payment_rows") * F.col("voucher_sum"),
+        "trx_voucher": F.col("payment_rows") * F.coalesce("link_rows", F.lit(0)),
+    }
+
+
+def chain_month_totals(k: DataFrame, month: OpenMonth | None = None) -> DataFrame:
+    """Monthly purchase figures from :func:`chain_from_keys` rows; no row for a month without payments."""
+    terms = chain_terms()
     group = F.lit(month.start).alias("month") if month is not None else F.col("month")
-    out = k.groupBy(group).agg(
-        F.sum(counted).alias("total_trx"),
-        F.sum(F.col("amount_sum") * F.col("chain_per_payment")).alias("purchase"),
-        F.sum(F.col("payment_rows") * F.col("voucher_sum")).alias("idv_voucher"),
-        F.sum(F.col("payment_rows") * F.coalesce("link_rows", F.lit(0))).alias("trx_voucher"),
-    )
+    out = k.groupBy(group).agg(*[F.sum(t).alias(name) for name, t in terms.items()])
     return out.select(
         "month", "total_trx", "purchase", "idv_voucher", F.col("total_trx").alias("trx_purchase"), "trx_voucher"
     )

@@ -63,8 +63,8 @@ def _event_groups(events: DataFrame, month: OpenMonth | None, key: tuple[str, Co
     )
 
 
-def _split_measures(weight) -> list:
-    """The four wallet measures over weighted event groups.
+def wallet_terms(weight) -> dict[str, Column]:
+    """What one weighted event group adds to each wallet measure.
 
     A redemption group adds its rows and amount to the redemption side and 0 to
     spending, and the reverse; a NULL amount sum stays NULL and is skipped.
@@ -72,12 +72,22 @@ def _split_measures(weight) -> list:
     r = F.col("redeem")
     rows = F.col("events") * weight
     amount = F.col("amount_sum") * weight
-    return [
-        F.sum(F.when(r, rows).otherwise(F.lit(0))).alias("trx_redeem"),
-        F.sum(F.when(r, amount).otherwise(F.lit(0))).alias("rev_redeem"),
-        F.sum(F.when(r, F.lit(0)).otherwise(rows)).alias("trx_spend"),
-        F.sum(F.when(r, F.lit(0)).otherwise(amount)).alias("rev_spend"),
-    ]
+    return {
+        "trx_redeem": F.when(r, rows).otherwise(F.lit(0)),
+        "rev_redeem": F.when(r, amount).otherwise(F.lit(0)),
+        "trx_spend": F.when(r, F.lit(0)).otherwise(rows),
+        "rev_spend": F.when(r, F.lit(0)).otherwise(amount),
+    }
+
+
+def _split_measures(weight) -> list:
+    """The four wallet measures summed over weighted event groups."""
+    return [F.sum(t).alias(name) for name, t in wallet_terms(weight).items()]
+
+
+def open_month_groups(events: DataFrame, month: OpenMonth) -> DataFrame:
+    """Accepted events of ``month`` per (publisher, class)."""
+    return _event_groups(events, month, None)
 
 
 def event_groups(events: DataFrame, keys: list) -> DataFrame:
@@ -88,18 +98,24 @@ def event_groups(events: DataFrame, keys: list) -> DataFrame:
     )
 
 
+def weighted_groups(groups: DataFrame, publishers: DataFrame) -> DataFrame:
+    """Event groups of listed publishers with ``listed``, how often their publisher is listed.
+
+    The dimension collapses to one row per id, at most its own size, which the
+    planner broadcasts when small.
+    """
+    listed = publishers.groupBy("id").agg(F.count(F.lit(1)).alias("listed"))
+    return groups.join(listed, groups.publisher_id == listed.id, "inner")
+
+
 def totals_from_groups(groups: DataFrame, publishers: DataFrame, group) -> DataFrame:
     """The four wallet measures per ``group`` from event groups.
 
     ``groups`` is shaped like :func:`event_groups`; several partial rows per key
     (for example one per micro-batch) are fine, as every measure is a sum. Each
-    group is weighted by how many times its publisher is listed: the dimension
-    collapses to one row per id, at most its own size, which the planner
-    broadcasts when small.
+    group is weighted by how many times its publisher is listed.
     """
-    listed = publishers.groupBy("id").agg(F.count(F.lit(1)).alias("listed"))
-    j = groups.join(listed, groups.publisher_id == listed.id, "inner")
-    return j.groupBy(group).agg(*_split_measures(F.col("listed")))
+    return weighted_groups(groups, publishers).groupBy(group).agg(*_split_measures(F.col("listed")))
 
 
 def wallet_totals(
@@ -113,7 +129,7 @@ def wallet_totals(
     """
     if by is None and month is None:
         by = ("month", utc_month(events, "updated_at"))
-    g = _event_groups(events, month, by)
+    g = open_month_groups(events, month) if by is None else _event_groups(events, month, by)
     group = F.col(by[0]) if by is not None else F.lit(month.start).alias("month")
     return totals_from_groups(g, publishers, group)
 

@@ -17,9 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import OpenMonth
-from tallyhouse.operators.reconcile import monthly_purchases
+from tallyhouse.operators.reconcile import (
+    chain_terms,
+    eligible_payments,
+    keyed_chain,
+    month_vouchers,
+    monthly_purchases,
+    successful_links,
+)
 from tallyhouse.operators.totals import as_report, merge_totals, stack_sources
-from tallyhouse.operators.wallet import wallet_totals
+from tallyhouse.operators.wallet import open_month_groups, wallet_terms, wallet_totals, weighted_groups
 from tallyhouse.schemas import EXTERNAL_UNIT, MEASURES, MERCHANT_TOKEN, RAW_UNIT, REPORT_MEASURES
 from tallyhouse.sources.tables import Tables
 
@@ -36,11 +43,58 @@ def unit_measures(
     ``month`` None every month of the facts is computed at once, each as if it
     had been the open month.
     """
+    if month is not None:
+        return _open_month_measures(tables, month, unit, token)
     purchases = monthly_purchases(tables.payments, tables.voucher_links, tables.vouchers, month, token)
     wallet = wallet_totals(tables.wallet_events, tables.publishers, month)
     return merge_by_month(purchases, wallet).select(F.lit(unit).alias("type"), "month", *MEASURES)
 
 
+_PURCHASE_COLS = ("total_trx", "purchase", "idv_voucher", "trx_voucher")
+_WALLET_COLS = ("trx_redeem", "rev_redeem", "trx_spend", "rev_spend")
+
+
+def _nulls(cols) -> list:
+    return [F.lit(None).cast("bigint").alias(c) for c in cols]
+
+
+def _open_month_measures(tables: Tables, month: OpenMonth, unit: str, token: str) -> DataFrame:
+    """One month's measures as a single aggregate: zero rows or one.
+
+    Per-payment chain rows and weighted wallet groups are stacked, each side
+    leaving the other side's columns NULL, and summed once; the row is kept only
+    when a payment row exists. This gives the same row as aggregating each side
+    per month and left-joining them, with one shuffle instead of three.
+    """
+    k = keyed_chain(
+        eligible_payments(tables.payments, month, token),
+        successful_links(tables.voucher_links, month),
+        month_vouchers(tables.vouchers, month),
+        [],
+    )
+    p_terms = chain_terms()
+    pay = k.select(F.lit(1).alias("_payment"), *[p_terms[c].alias(c) for c in _PURCHASE_COLS], *_nulls(_WALLET_COLS))
+    w_terms = wallet_terms(F.col("listed"))
+    groups = weighted_groups(open_month_groups(tables.wallet_events, month), tables.publishers)
+    wal = groups.select(F.lit(0).alias("_payment"), *_nulls(_PURCHASE_COLS), *[w_terms[c].alias(c) for c in _WALLET_COLS])
+    row = pay.unionByName(wal).agg(
+        *[F.sum(c).alias(c) for c in _PURCHASE_COLS + _WALLET_COLS], F.sum("_payment").alias("_payments")
+    )
+    return row.where(F.col("_payments") > 0).select(
+        F.lit(unit).alias("type"),
+        F.lit(month.start).alias("month"),
+        "total_trx",
+        "purchase",
+        "idv_voucher",
+        "rev_redeem",
+        "rev_spend",
+        F.col("total_trx").alias("trx_purchase"),
+        "trx_voucher",
+        "trx_redeem",
+        "trx_spend",
+    )
+
+
 def merge_by_month(purchases: DataFrame, wallet: DataFrame) -> DataFrame:
     """Left join of monthly purchase figures to monthly wallet figures, as a union.
 

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.samples import fold
@@ -155,6 +155,22 @@ def _scored(model):
     return run
 
 
+def frequent_words(counts: DataFrame, most: int) -> list[Row]:
+    """At most ``most`` words (``word``, ``n``), most frequent first, without splitting words of one count.
+
+    The count from which words belong to them comes from how many words have each count,
+    so no task and no driver sorts the vocabulary.
+    """
+    short = counts.where(F.length("word") <= LONGEST)
+    words, least = 0, 0
+    for r in short.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator():
+        words += r["words"]
+        if words > most:
+            least = r["n"]
+            break
+    return sorted(short.where(F.col("n") > least).collect(), key=lambda r: (-r["n"], r["word"]))
+
+
 def score_texts(docs: DataFrame, frequent: int = FREQUENT_WORDS) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, perplexity`` for every row.
 
@@ -172,7 +188,7 @@ def score_texts(docs: DataFrame, frequent: int = FREQUENT_WORDS) -> DataFrame:
     found = training.select("text").mapInArrow(_word_counts, "word binary, n long")
     counts = stored(found.groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
     ends = training.count()
-    top = counts.where(F.length("word") <= LONGEST).orderBy(F.desc("n"), "word").limit(frequent).collect()
+    top = frequent_words(counts, frequent)
     own = {bytes(r["word"]): i + 1 for i, r in enumerate(top[:OWN_UNITS])}
 
     known_units = spark.sparkContext.broadcast(own)

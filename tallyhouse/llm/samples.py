@@ -12,5 +12,11 @@ def fold(key: str, folds: int) -> Column:
 
 
 def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
-    """At most ``most`` rows, the same ones on every run: those whose hashed key is smallest."""
-    return rows.orderBy(F.xxhash64(key), key).limit(most)
+    """At most ``most`` rows, the same ones on every run: those whose hashed key is smallest.
+
+    Hashes are spread evenly, so all but about twice ``most`` rows are left out before the
+    sort, however many there are.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(2**40))
+    share = min(1.0, (2 * most + 100) / max(rows.count(), 1))
+    return rows.where(place <= int(share * 2**40)).orderBy(place, key).limit(most)

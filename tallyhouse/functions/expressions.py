@@ -88,7 +88,9 @@ def utc_date(df: DataFrame, column: str) -> Column:
     c = F.col(column)
     if _is_ntz(df, column):
         return F.to_date(c)
-    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(_MICROS_PER_DAY)).cast("int"))
+    micros, day = F.unix_micros(c), F.lit(_MICROS_PER_DAY)
+    # Whole-number division: a double can't hold the microseconds of far dates.
+    return F.date_from_unix_date(F.call_function("div", micros - F.pmod(micros, day), day).cast("int"))
 
 
 def utc_month(df: DataFrame, column: str) -> Column:
@@ -113,9 +115,12 @@ def merchant_matches(merchant: Column | str, token: str = MERCHANT_TOKEN) -> Col
 
 
 def merchant_like(merchant: Column | str, pattern: str = f"%{MERCHANT_TOKEN}%") -> Column:
-    """The upper-cased merchant matches a ``%``/``_`` wildcard pattern; NULL for a NULL merchant."""
+    """The upper-cased merchant matches a ``%``/``_`` wildcard pattern; NULL for a NULL merchant.
+
+    Every other character of the pattern, a backslash included, matches itself.
+    """
     m = F.col(merchant) if isinstance(merchant, str) else merchant
-    return F.upper(m).like(pattern)
+    return F.upper(m).like(pattern.replace("\\", "\\\\"))
 
 
 def is_redemption(product: Column | str, products: tuple[str, ...] = REDEMPTION_PRODUCTS) -> Column:

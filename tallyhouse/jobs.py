@@ -182,9 +182,10 @@ def report_snapshot(
 ) -> DataFrame:
     """The three reports from the snapshot store when fresh, else rebuilt and stored."""
     d = run_date(spark, as_of)
-    t = _read(spark, tables_dir, INPUT_TABLES, OpenMonth.of(d))
     store = store_path or _folder(spark, "report_snapshot", tables_dir)
-    return snapshot.report_snapshots(spark, t, store, d, now, ttl_seconds)
+    return snapshot.report_snapshots(
+        spark, lambda: _read(spark, tables_dir, INPUT_TABLES, OpenMonth.of(d)), store, d, now, ttl_seconds
+    )
 
 
 def sql_query(spark: SparkSession, tables_dir: str, text: str | None = None, args: dict | None = None, as_of=None) -> DataFrame:

@@ -99,7 +99,7 @@ def unsalted(key: Column) -> Column:
 def join_links(payments: DataFrame, links: DataFrame, month: OpenMonth, token: str = MERCHANT_TOKEN) -> DataFrame:
     """Eligible payments left-joined to the month's successful links on payment id."""
     p = eligible_payments(payments, month, token)
-    p = p.select("trx_id", "amount", spread_nulls(F.col("trx_id"), *[F.col(c) for c in p.columns]).alias("_salt"))
+    p = p.select("trx_id", "amount", spread_nulls(F.col("trx_id"), F.col("amount"), F.col("updated_at")).alias("_salt"))
     lk = successful_links(links, month).select(
         F.col("trx_id").alias("link_trx_id"),
         "t_id",
@@ -141,7 +141,7 @@ def payment_voucher_chain(
         F.col("trx_id").alias("link_trx_id"), "t_id", "voucher_amount", unsalted(F.col("trx_id")).alias("_lsalt")
     )
     p = eligible_payments(payments, month, token)
-    p = p.select("trx_id", "amount", spread_nulls(F.col("trx_id"), *[F.col(c) for c in p.columns]).alias("_salt"))
+    p = p.select("trx_id", "amount", spread_nulls(F.col("trx_id"), F.col("amount"), F.col("updated_at")).alias("_salt"))
     chain = p.join(lv, (p.trx_id == lv.link_trx_id) & (p._salt == lv._lsalt), "left")
     return chain.select(
         F.lit(month.start).alias("month"), "trx_id", "amount", "link_trx_id", "t_id", "voucher_amount"

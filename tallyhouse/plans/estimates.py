@@ -106,8 +106,9 @@ def revenue_anomaly_days(
     """Score each day's purchase and wallet revenue against the days before it.
 
     Per metric, the baseline is the mean and standard deviation of the previous
-    ``window_days`` days present; a day with at least ``min_history`` earlier days
-    whose z-score exceeds ``threshold`` in absolute value is flagged. The facts
+    ``window_days`` days; a day with at least ``min_history`` earlier days whose z-score
+    exceeds ``threshold`` in absolute value is flagged. After days of one constant value,
+    which have no z-score, any other value is flagged. The facts
     are first collapsed to one row per day and metric, so the windows run over
     days, not events.
     """
@@ -122,7 +123,11 @@ def revenue_anomaly_days(
         F.lit("wallet").alias("metric"),
         (F.coalesce("rev_redeem", F.lit(0)) + F.coalesce("rev_spend", F.lit(0))).alias("value"),
     )
-    daily = purchase.unionByName(wallet)
+    found = purchase.unionByName(wallet)
+    # A day without revenue is a day with 0, so an outage shows; a metric's days run from its first to the last of all.
+    last = found.agg(F.max("day")).scalar()
+    days = found.groupBy("metric").agg(F.explode(F.sequence(F.min("day"), last)).alias("day"))
+    daily = days.join(found, ["metric", "day"], "left").withColumn("value", F.coalesce("value", F.lit(0)))
     w = Window.partitionBy("metric").orderBy("day").rowsBetween(-window_days, -1)
     scored = daily.select(
         "day",
@@ -133,6 +138,7 @@ def revenue_anomaly_days(
         F.stddev_samp("value").over(w).alias("baseline_std"),
     )
     z = F.try_divide(F.col("value") - F.col("baseline_mean"), F.col("baseline_std"))
+    departs = (F.col("baseline_std") == 0) & (F.col("value") != F.col("baseline_mean"))
     return scored.select(
         "day",
         "metric",
@@ -140,5 +146,7 @@ def revenue_anomaly_days(
         "baseline_mean",
         "baseline_std",
         z.alias("z_score"),
-        F.coalesce((F.col("history_days") >= min_history) & (F.abs(z) > threshold), F.lit(False)).alias("is_anomaly"),
+        F.coalesce((F.col("history_days") >= min_history) & (departs | (F.abs(z) > threshold)), F.lit(False)).alias(
+            "is_anomaly"
+        ),
     )

@@ -1,17 +1,17 @@
 """Stored report snapshots, reused while fresh and rebuilt when stale.
 
-Snapshots are appended to a store, one committed run per rebuild, and the
-store's view holds the newest snapshot per (report, month). A fresh one
-(computed less than ``ttl`` seconds ago, for the same open month) is returned
-as stored without reading any fact table; a stale or missing one is rebuilt,
-and the rebuilt row supersedes the old one in the view. The month is part of
-the key, so a young snapshot of last month is never served after the month
-changes.
+Every run writes all three reports of one month: rebuilt ones, and fresh ones copied
+unchanged. The newest committed run is therefore the whole store, and nothing older is
+read. A snapshot is fresh if it was computed less than ``ttl`` seconds ago for the same
+open month; if all are, no input is opened. The month is part of the store's path, so a
+young snapshot of last month is never served after the month changes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.expressions import month_start, resolve_as_of
 from tallyhouse.plans.reports import REPORT_NAMES, live_month, named_report
 from tallyhouse.schemas import REPORT_MEASURES
-from tallyhouse.sources.store import committed_runs, write_table
+from tallyhouse.sources.store import read_latest, write_table
 from tallyhouse.sources.tables import Tables
 
 DEFAULT_TTL_SECONDS = 600
@@ -33,54 +33,14 @@ def _utc(now: datetime | None) -> datetime:
     return now.replace(tzinfo=timezone.utc) if now.tzinfo is None else now.astimezone(timezone.utc)
 
 
-# Newest runs of a month read before falling back to all of them; a rebuild
-# writes every stale report at once, so the newest run usually holds all three.
-RECENT_RUNS = 8
-
-
-def _month_folder(store_path: str, month: date) -> str:
-    return f"{store_path.rstrip('/')}/month={month.isoformat()}"
-
-
 def stored_snapshots(spark: SparkSession, store_path: str, month: date) -> DataFrame | None:
-    """The newest stored snapshot per report of ``month``, or None when there is none.
-
-    Runs are kept per month, so other months are never listed. The newest few
-    runs are read first; only if a report is missing from them are all of the
-    month's runs read.
-    """
-    folder = _month_folder(store_path, month)
-    runs = committed_runs(spark, folder)
-    if not runs:
-        return None
-    values = [c for c in SNAPSHOT_COLUMNS if c not in ("report", "month")]
-
-    def newest(paths: list[str]) -> DataFrame:
-        stored = spark.read.option("basePath", folder).parquet(*paths)
-        best = stored.groupBy("report", "month").agg(
-            F.max_by(F.struct(*[F.col(c) for c in values]), F.col("computed_at")).alias("_s")
-        )
-        return best.select("report", "month", *[F.col(f"_s.{c}").alias(c) for c in values])
-
-    recent = newest(runs[-RECENT_RUNS:])
-    if len(runs) > RECENT_RUNS and {r.report for r in recent.select("report").collect()} != set(REPORT_NAMES):
-        return newest(runs)
-    return recent
-
-
-def fresh_reports(spark: SparkSession, store_path: str, month: date, now: datetime, ttl_seconds: int) -> set[str]:
-    """Names of the reports whose newest snapshot of ``month`` is younger than ``ttl_seconds``."""
-    stored = stored_snapshots(spark, store_path, month)
-    if stored is None:
-        return set()
-    cutoff = now - timedelta(seconds=ttl_seconds)
-    rows = stored.where(F.col("computed_at") > F.lit(cutoff)).select("report").collect()
-    return {r.report for r in rows}
+    """The stored snapshots of ``month``, one per report, or None when there are none."""
+    return read_latest(spark, f"{store_path.rstrip('/')}/month={month.isoformat()}")
 
 
 def report_snapshots(
     spark: SparkSession,
-    tables: Tables,
+    open_tables: Callable[[], Tables],
     store_path: str,
     as_of: date | None = None,
     now: datetime | None = None,
@@ -88,22 +48,26 @@ def report_snapshots(
 ) -> DataFrame:
     """The three reports of the open month, from the store where fresh, else rebuilt.
 
-    Rebuilt reports share one live month and are committed as one new run; the
-    store's view keeps the newest per report and month, so a rerun after a stop
-    still shows exactly one snapshot per report and month.
+    ``open_tables`` is only called if a report has to be rebuilt. Rebuilt reports share one
+    live month.
     """
     d = resolve_as_of(as_of)
     m = month_start(d)
     now = _utc(now)
-    stale = [n for n in REPORT_NAMES if n not in fresh_reports(spark, store_path, m, now, ttl_seconds)]
-    if stale:
-        live = live_month(tables, d) if any(n in ("main", "idv") for n in stale) else None
-        rebuilt = None
-        for name in stale:
-            row = named_report(tables, name, d, live)
-            rebuilt = row if rebuilt is None else rebuilt.unionByName(row)
-        rebuilt = rebuilt.select(
-            "report", F.lit(m).alias("month"), F.lit(now).cast("timestamp").alias("computed_at"), *REPORT_MEASURES, "margin"
-        )
-        write_table(rebuilt, _month_folder(store_path, m))
-    return stored_snapshots(spark, store_path, m).select(*SNAPSHOT_COLUMNS)
+    stored = stored_snapshots(spark, store_path, m)
+    fresh = None
+    names: set[str] = set()
+    if stored is not None:
+        fresh = stored.where(F.col("computed_at") > F.lit(now - timedelta(seconds=ttl_seconds)))
+        names = {r.report for r in fresh.select("report").collect()}
+    stale = [n for n in REPORT_NAMES if n not in names]
+    if not stale:
+        return stored.select(*SNAPSHOT_COLUMNS)
+    tables = open_tables()
+    live = live_month(tables, d) if any(n in ("main", "idv") for n in stale) else None
+    rows = reduce(DataFrame.unionByName, [named_report(tables, name, d, live) for name in stale]).select(
+        "report", F.lit(m).alias("month"), F.lit(now).cast("timestamp").alias("computed_at"), *REPORT_MEASURES, "margin"
+    )
+    if names:
+        rows = rows.unionByName(fresh.select(*SNAPSHOT_COLUMNS))
+    return write_table(rows, f"{store_path.rstrip('/')}/month={m.isoformat()}").select(*SNAPSHOT_COLUMNS)

@@ -13,53 +13,60 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.tables import Tables
 
-# The business-wide report written in Spark SQL over the seven views, for the
-# open month that starts at :month_start and ends before :month_end. The live
-# month enters as two rows, purchases and wallet figures; the wallet row only
-# exists when the month has an eligible payment.
+# The business-wide report in Spark SQL, for the month from :month_start to before :month_end.
+# Vouchers are summed per voucher id and links per payment id before payments meet them, so
+# each join has one row per key on one side, and a payment counts once for each voucher row.
 BUSINESS_REPORT_SQL = """
-WITH pay AS (
-  SELECT trx_id, amount FROM payments
-  WHERE updated_at >= :month_start AND updated_at < :month_end
-    AND accepted = 1 AND upper(merchant) LIKE '%IDV%'
-), lnk AS (
-  SELECT trx_id, t_id FROM voucher_links
+WITH issued AS (
+  SELECT trx_id AS voucher_id, count(*) AS copies, sum(amount) AS face_value
+  FROM vouchers WHERE updated_at >= :month_start AND updated_at < :month_end
+  GROUP BY trx_id
+), linked AS (
+  SELECT voucher_links.trx_id AS payment_id,
+         sum(coalesce(copies, 1)) AS matches, sum(face_value) AS face_value
+  FROM voucher_links LEFT JOIN issued ON t_id = voucher_id
   WHERE status = 1 AND updated_at >= :month_start AND updated_at < :month_end
-), vcr AS (
-  SELECT trx_id, amount FROM vouchers
-  WHERE updated_at >= :month_start AND updated_at < :month_end
-), act AS (
-  SELECT e.product, e.amount FROM wallet_events e JOIN publishers p ON e.publisher_id = p.id
-  WHERE e.accepted = 1 AND e.updated_at >= :month_start AND e.updated_at < :month_end
-), trx AS (
-  SELECT count(p.trx_id) AS total_trx, sum(p.amount) AS purchase, sum(v.amount) AS idv_voucher,
-         count(p.trx_id) AS trx_purchase, count(l.trx_id) AS trx_voucher
-  FROM pay p LEFT JOIN lnk l ON p.trx_id = l.trx_id LEFT JOIN vcr v ON l.t_id = v.trx_id
+    AND voucher_links.trx_id IS NOT NULL
+  GROUP BY voucher_links.trx_id
+), paid AS (
+  SELECT trx_id AS payment_id, count(*) AS payments, sum(amount) AS amount
+  FROM payments
+  WHERE accepted = 1 AND contains(upper(merchant), 'IDV')
+    AND updated_at >= :month_start AND updated_at < :month_end
+  GROUP BY trx_id
+), purchases AS (
+  SELECT sum(IF(paid.payment_id IS NULL, 0, payments * coalesce(matches, 1))) AS payment_rows,
+         sum(amount * coalesce(matches, 1)) AS purchase,
+         sum(payments * face_value) AS vouchers,
+         sum(payments * coalesce(matches, 0)) AS voucher_rows
+  FROM paid LEFT JOIN linked ON paid.payment_id = linked.payment_id
   HAVING count(*) > 0
-), wal AS (
-  SELECT sum(IF(coalesce(product IN ('idv_credit', 'idv_voucher'), false), 1, 0)) AS trx_redeem,
-         sum(IF(coalesce(product IN ('idv_credit', 'idv_voucher'), false), amount, 0)) AS rev_redeem,
-         sum(IF(coalesce(product IN ('idv_credit', 'idv_voucher'), false), 0, 1)) AS trx_spend,
-         sum(IF(coalesce(product IN ('idv_credit', 'idv_voucher'), false), 0, amount)) AS rev_spend
-  FROM act HAVING count(*) > 0 AND (SELECT count(*) FROM pay) > 0
-), src AS (
-  SELECT total_trx, purchase, idv_voucher, rev_redeem, rev_spend, trx_purchase, trx_voucher, trx_redeem, trx_spend
-  FROM monthly_history
-  UNION ALL
-  SELECT total_trx, purchase, idv_voucher, NULL, NULL, trx_purchase, trx_voucher, NULL, NULL
-  FROM trx
-  UNION ALL
-  SELECT NULL, NULL, NULL, rev_redeem, rev_spend, NULL, NULL, trx_redeem, trx_spend
-  FROM wal
-  UNION ALL
-  SELECT total_trx, purchase, idv_voucher, rev_redeem, rev_spend, trx_purchase, trx_voucher, trx_redeem, trx_spend
-  FROM external_current
+), names AS (
+  SELECT id, count(*) AS listed FROM publishers GROUP BY id
+), activity AS (
+  SELECT publisher_id, coalesce(product IN ('idv_credit', 'idv_voucher'), false) AS redeemed,
+         count(*) AS events, sum(amount) AS amount
+  FROM wallet_events
+  WHERE accepted = 1 AND updated_at >= :month_start AND updated_at < :month_end
+  GROUP BY 1, 2
+), wallet AS (
+  SELECT sum(IF(redeemed, events * listed, 0)) AS redeem_rows, sum(IF(redeemed, amount * listed, 0)) AS redeem,
+         sum(IF(redeemed, 0, events * listed)) AS spend_rows, sum(IF(redeemed, 0, amount * listed)) AS spend
+  FROM activity JOIN names ON publisher_id = id
+  HAVING count(*) > 0 AND EXISTS (SELECT 1 FROM paid)
+), parts (total_trx, purchase, idv_voucher, rev_redeem, rev_spend, trx_purchase, trx_voucher, trx_redeem, trx_spend) AS (
+  SELECT payment_rows, purchase, vouchers, NULL, NULL, payment_rows, voucher_rows, NULL, NULL FROM purchases
+  UNION ALL SELECT NULL, NULL, NULL, redeem, spend, NULL, NULL, redeem_rows, spend_rows FROM wallet
+  UNION ALL SELECT total_trx, purchase, idv_voucher, rev_redeem, rev_spend, trx_purchase, trx_voucher,
+                   trx_redeem, trx_spend FROM monthly_history
+  UNION ALL SELECT total_trx, purchase, idv_voucher, rev_redeem, rev_spend, trx_purchase, trx_voucher,
+                   trx_redeem, trx_spend FROM external_current
 )
 SELECT sum(total_trx) AS total_trx, sum(purchase) AS rev_purchase, sum(idv_voucher) AS rev_voucher,
        sum(rev_redeem) AS rev_redeem, sum(rev_spend) AS rev_spending, sum(trx_purchase) AS trx_purchase,
        sum(trx_voucher) AS trx_voucher, sum(trx_redeem) AS trx_redeem, sum(trx_spend) AS trx_spend,
        sum(idv_voucher) - sum(purchase) AS margin
-FROM src
+FROM parts
 """
 
 

@@ -84,39 +84,17 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 # ``updated_at``, is pruned to the open month's partitions when read for it.
 MONTH_PARTITION = "updated_month"
 
-# Footer schemas already read and checked, keyed by path and the path's file
-# status, so a file or folder that changes is read and checked again.
-_FOOTER_SCHEMAS: dict[tuple[str, int, int], T.StructType] = {}
-
-
-def _status_key(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    try:
-        st = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
-    except Exception:
-        return None
-    return (path, int(st.getModificationTime()), int(st.getLen()))
-
 
 def read_table(spark: SparkSession, path: str, table: str, period=None) -> DataFrame:
     """Read one input from Parquet at ``path`` and conform it to ``table``'s schema.
 
-    The schema comes from the Parquet footers the first time and is checked
-    before any row is read; later reads of the unchanged path reuse it instead
-    of opening the footers again. ``period`` (an object with ``start`` and
-    ``end`` dates) prunes a table partitioned by ``updated_month`` to the
-    partitions of that period; the row-level month filter still applies.
+    The schema comes from the Parquet footers and is checked before any row is read.
+    ``period`` (an object with ``start`` and ``end`` dates) prunes a table partitioned by
+    ``updated_month`` to the partitions of that period; the row-level month filter still
+    applies.
     """
-    key = _status_key(spark, path)
-    schema = _FOOTER_SCHEMAS.get(key) if key is not None else None
-    if schema is None:
-        df = spark.read.parquet(path)
-        check_schema(df, table)
-        if key is not None:
-            _FOOTER_SCHEMAS[key] = df.schema
-    else:
-        df = spark.read.schema(schema).parquet(path)
+    df = spark.read.parquet(path)
+    check_schema(df, table)
     if period is not None and MONTH_PARTITION in df.columns:
         first = period.start.replace(day=1)
         part = F.col(MONTH_PARTITION)

@@ -102,7 +102,10 @@ def test_anomaly_scores_match_a_rolling_window(spark, sf):
     want = pd.DataFrame(daily, columns=["day", "metric", "value"]).sort_values(["metric", "day"])
     want["value"] = want["value"].astype("float")
     parts = []
-    for _, g in want.groupby("metric"):
+    for metric, g in want.groupby("metric"):
+        days = pd.date_range(g["day"].min(), want["day"].max()).date  # days without revenue count as 0
+        g["day"] = pd.to_datetime(g["day"]).dt.date
+        g = g.set_index("day")[["value"]].reindex(days, fill_value=0.0).rename_axis("day").reset_index().assign(metric=metric)
         prev = g["value"].shift(1).rolling(28, min_periods=1)
         g = g.assign(mean=prev.mean(), std=prev.std(ddof=1), n=g["value"].shift(1).rolling(28, min_periods=0).count())
         parts.append(g)
@@ -112,7 +115,8 @@ def test_anomaly_scores_match_a_rolling_window(spark, sf):
     close = merged.dropna(subset=["mean"])
     assert (close["mean"] - close["baseline_mean"]).abs().max() < 1e-6 * max(1.0, close["mean"].abs().max())
     z = (merged["value"] - merged["mean"]) / merged["std"]
-    flagged = (merged["n"] >= 7) & (z.abs() > 3.0)
+    changed = (merged["baseline_std"] == 0) & (merged["value"] != merged["baseline_mean"])
+    flagged = (merged["n"] >= 7) & (changed | (z.abs() > 3.0))
     assert (flagged.fillna(False) == merged["is_anomaly"]).all()
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import golden
 from golden import AS_OF, LIVE_ROW, REPORTS, frames
+from tallyhouse.functions import expressions
 from tallyhouse.functions.expressions import OpenMonth, money_label
 from tallyhouse.operators import reconcile, wallet
 from tallyhouse.plans import reports, snapshot, summaries
@@ -225,8 +226,19 @@ def test_q18_snapshot_is_rebuilt_when_the_month_changes(spark, scratch_dir):
     store = f"{scratch_dir}/snapshots"
     march = datetime(2024, 3, 31, 23, 58, tzinfo=timezone.utc)
     april = datetime(2024, 4, 1, 0, 1, tzinfo=timezone.utc)
-    first = snapshot.report_snapshots(spark, t, store, march.date(), now=march)
+    first = snapshot.report_snapshots(spark, lambda: t, store, march.date(), now=march)
     assert {r.month for r in first.collect()} == {date(2024, 3, 1)}
-    second = snapshot.report_snapshots(spark, t, store, april.date(), now=april).collect()
+    second = snapshot.report_snapshots(spark, lambda: t, store, april.date(), now=april).collect()
     assert {r.month for r in second} == {date(2024, 4, 1)}
     assert all(r.computed_at.replace(tzinfo=timezone.utc) == april for r in second)
+
+
+def test_dates_of_far_years_are_exact(spark):
+    df = spark.sql("select timestamp'2400-01-31 23:59:59.999999' t union all select timestamp'1969-12-31 23:59:59.999999'")
+    got = {str(r[0]) for r in df.select(expressions.utc_date(df, "t")).collect()}
+    assert got == {"2400-01-31", "1969-12-31"}
+
+
+def test_a_backslash_in_a_pattern_matches_itself(spark):
+    df = spark.createDataFrame([("a\\b",), ("ab",)], "merchant string")
+    assert [r[0] for r in df.select(expressions.merchant_like("merchant", "A\\B")).collect()] == [True, False]

@@ -48,14 +48,14 @@ def test_snapshot_reuses_fresh_rows_and_rebuilds_stale_ones(spark, scratch_dir):
     store = f"{scratch_dir}/snap"
     t = frames(spark)
     t0 = datetime(2024, 3, 15, 12, 0, tzinfo=timezone.utc)
-    snapshot.report_snapshots(spark, t, store, AS_OF, now=t0)
+    snapshot.report_snapshots(spark, lambda: t, store, AS_OF, now=t0)
     # Five minutes later the stored rows are returned even though the inputs changed.
     changed = frames(spark, external_current=[])
-    fresh = {r.report: r for r in snapshot.report_snapshots(spark, changed, store, AS_OF, now=t0 + timedelta(minutes=5)).collect()}
+    fresh = {r.report: r for r in snapshot.report_snapshots(spark, lambda: changed, store, AS_OF, now=t0 + timedelta(minutes=5)).collect()}
     assert fresh["main"].total_trx == 1727 and fresh["main"].computed_at.replace(tzinfo=timezone.utc) == t0
     # Eleven minutes later they are rebuilt from the changed inputs.
     later = t0 + timedelta(minutes=11)
-    stale = {r.report: r for r in snapshot.report_snapshots(spark, changed, store, AS_OF, now=later).collect()}
+    stale = {r.report: r for r in snapshot.report_snapshots(spark, lambda: changed, store, AS_OF, now=later).collect()}
     assert stale["main"].total_trx == 1707 and stale["main"].computed_at.replace(tzinfo=timezone.utc) == later
     assert len(stale) == 3
 

@@ -10,8 +10,9 @@
 4. A bucket gives each member one link, to the bucket's hub, never all pairs. The link
    is confirmed on the full shingle sets, and confirmed links are joined to components.
 5. A text that isn't similar to the hub may still be similar to another member. Buckets
-   that hold several components are therefore asked again, each with a hub drawn anew,
-   until a pass confirms no link.
+   that hold several components therefore get two new hubs in each further pass. A bucket
+   is done when it is one component or when every member has been a hub, and the search
+   ends when no bucket is left or a pass over those left confirms no link.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ _SHIFT = np.uint64(64 - (BINS - 1).bit_length())
 _BINS = np.arange(BINS, dtype=np.uint64)
 _PROBES = np.random.default_rng(7).integers(0, BINS, (4096, BINS))
 _SALTS = mixed(np.arange(1, BANDS + 1, dtype=np.uint64))
+HUBS = 2  # new hubs of a bucket in each pass
+_ORDERS = 2**52
 _FACTORS = mixed(np.arange(101, 101 + ROWS, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -92,7 +95,7 @@ def _confirmed(width: int, percent: int):
         cache, hub, hub_set = WordHashes(), None, np.empty(0, np.uint64)
         for batch in batches:
             keep = []
-            for b, text_a, text_b in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
+            for b, text_a, text_b in zip(batch.column(2).to_pylist(), batch.column(3), batch.column(4)):
                 if b != hub:
                     hub, hub_set = b, shingle_set(text_b.as_py(), width, cache)
                 own = shingle_set(text_a.as_py(), width, cache)
@@ -104,13 +107,35 @@ def _confirmed(width: int, percent: int):
 
 
 def _confirm(links: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The links (``a`` to hub ``b``) whose full shingle sets are similar enough."""
+    """The components ``a`` and ``b`` of links (``a`` to hub ``b``) whose full shingle sets are similar enough."""
     own = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     hubs = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    rows = links.join(own, "a").join(hubs, "b").select("a", "b", "text_a", "text_b")
+    rows = links.join(own, "a").join(hubs, "b").select("component", "hub_component", "b", "text_a", "text_b")
     return rows.mapInArrow(_confirmed(width, percent), "a long, b long")
 
 
+def _possible(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """Links of ``members`` to the ``hubs`` of their buckets, where sizes allow the similarity."""
+    smaller, larger = F.least("n_shingles", "hub_size"), F.greatest("n_shingles", "hub_size")
+    return (
+        members.join(hubs, "bucket")
+        .where((F.col("component") != F.col("hub_component")) & (100 * smaller >= percent * larger))
+        .withColumnRenamed("doc_id", "a")
+    )
+
+
+def _relabelled(labels: DataFrame, found: DataFrame) -> DataFrame:
+    """``labels`` after the components that ``found`` links have become one.
+
+    ``labels`` has a row (``id``, ``component``) for each text but the smallest of its
+    component, so only the linked components' ids form a graph, not all their texts.
+    """
+    joined = components(found).where("id <> component")
+    moved = joined.select(F.col("id").alias("component"), F.col("component").alias("next"))
+    kept = labels.join(moved, "component", "left").select("id", F.coalesce("next", "component").alias("component"))
+    return stored(kept.union(joined), "labels")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
@@ -135,49 +160,46 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     distinct = usable.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
 
     members = distinct.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    buckets = stored(members.join(shared, "bucket"), "buckets")
-    ids = buckets.select("doc_id").distinct()
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(shared, "bucket").withColumn("component", F.col("doc_id")), "buckets")
+    ids = members.select("doc_id").distinct()
     texts = stored(source.where(members_filter(ids, "doc_id")).join(ids, "doc_id").dropDuplicates(["doc_id"]), "texts")
 
-    links, labels, tried, turn = copies, None, None, 0
+    # One link for each text, to the hub it meets most often, is enough to gather the large groups.
+    hub = F.struct(F.col("doc_id").alias("b"), F.col("n_shingles").alias("hub_size"), F.col("component").alias("hub_component"))
+    lowest = members.groupBy("bucket").agg(F.min_by(hub, "doc_id").alias("hub")).select("bucket", "hub.*")
+    met = _possible(members, lowest, percent).groupBy("a", "b").agg(F.count("*").alias("together"))
+    best = met.groupBy("a").agg(F.max_by("b", F.struct("together", -F.col("b"))).alias("b"))
+    tried = stored(best, "possible_links")
+    links = tried.select("a", "b", F.col("a").alias("component"), F.col("b").alias("hub_component"))
+    labels = copies.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    found = stored(_confirm(links, texts, shingle_words, percent), "confirmed_links")
+
+    done = 0
+    order = F.pmod(F.xxhash64("doc_id", "bucket"), F.lit(_ORDERS))
     while True:
-        if labels is None:
-            placed, order = buckets.withColumn("component", F.col("doc_id")), F.col("doc_id")
-        else:
-            placed = buckets.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
-                "component", F.coalesce("component", "doc_id")
-            )
-            order = F.xxhash64("doc_id", "bucket", F.lit(turn))
-        me = F.struct(F.col("doc_id").alias("b"), F.col("component").alias("hub_component"), F.col("n_shingles").alias("hub_size"))
-        hubs = placed.groupBy("bucket").agg(
-            F.min_by(me, order).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high")
-        )
-        hubs = stored(hubs.where("low <> high").select("bucket", "hub.*"), "hubs")
-        possible = (
-            placed.join(hubs, "bucket")
-            .where("component <> hub_component")
-            .where(100 * F.least("n_shingles", "hub_size") >= percent * F.greatest("n_shingles", "hub_size"))
-            .groupBy(F.col("doc_id").alias("a"), "b")
-            .agg(F.count("*").alias("together"))
-        )
-        if labels is None:  # one link for each text is enough to gather the large groups
-            best = F.max_by("b", F.struct("together", -F.col("b")))
-            possible = possible.groupBy("a").agg(best.alias("b"))
-        else:
-            possible = possible.select("a", "b")
-        if tried is not None:
-            possible = possible.join(tried, ["a", "b"], "left_anti")
-        possible = stored(possible, "possible_links")
-        tried = possible if tried is None else tried.union(possible)
-        found = stored(_confirm(possible, texts, shingle_words, percent), "confirmed_links")
         new = not found.isEmpty()
-        if new or labels is None:
-            links = links.union(found)
-            labels = components(links)
-        if not new and turn:
+        if new:
+            labels = _relabelled(labels, found)
+        if not new and done:
+            break
+        now = labels.select(F.col("id").alias("doc_id"), F.col("component").alias("now"))
+        placed = members.where(F.col("n") > done).join(now, "doc_id", "left")
+        placed = placed.withColumn("component", F.coalesce("now", "doc_id")).drop("now")
+        mixed_ones = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        members = stored(placed.join(mixed_ones.where("low <> high").select("bucket"), "bucket"), "buckets")
+        if members.isEmpty():
             break
-        turn += 1
+        ordered = members.withColumn("order", order)
+        place = F.col("order") / _ORDERS * F.col("n")  # below n, so each member is a hub in one pass
+        hubs = ordered.where((place >= done) & (place < done + HUBS)).select("bucket", hub.alias("hub"), F.col("order").alias("hub_order"))
+        later = (F.col("hub_order") < F.col("order")) | ((F.col("hub_order") == F.col("order")) & (F.col("b") < F.col("a")))
+        links = _possible(ordered, hubs.select("bucket", "hub.*", "hub_order"), percent).where(later)
+        links = links.select("a", "b", "component", "hub_component").distinct().join(tried, ["a", "b"], "left_anti")
+        links = stored(links, "possible_links")
+        tried = tried.union(links.select("a", "b"))
+        found = stored(_confirm(links, texts, shingle_words, percent), "confirmed_links")
+        done += HUBS
 
     component = F.coalesce("component", "doc_id")
     return (

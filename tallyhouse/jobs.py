@@ -8,11 +8,13 @@ it under their own folder in the session's shared checkpoint location.
 
 The reporting date defaults to today in UTC. A scheduler can pin it for a run
 with the session setting ``tallyhouse.as_of`` (``--conf tallyhouse.as_of=2025-06-15``),
-which every job reads.
+which every job reads. After a month close, ``tallyhouse.history`` can name the folder
+that the close wrote; every job then reads its newest version as the monthly history.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +37,13 @@ from tallyhouse.operators import reconcile, totals, wallet
 from tallyhouse.plans import audits, dashboard, estimates, history, reports, snapshot, summaries
 from tallyhouse.plans.sql import BUSINESS_REPORT_SQL, sql_query as run_sql
 from tallyhouse.schemas import FACT_TABLES, INPUT_TABLES, RAW_UNIT
-from tallyhouse.sources.store import job_folder, write_table
-from tallyhouse.sources.tables import Tables
+from tallyhouse.sources.store import job_folder, read_latest, write_table
+from tallyhouse.sources.tables import Tables, conform
 from tallyhouse.streaming import jobs as streams
+from tallyhouse.streaming.sources import file_version
 
 AS_OF_SETTING = "tallyhouse.as_of"
+HISTORY_SETTING = "tallyhouse.history"
 
 CHAIN = ("payments", "voucher_links", "vouchers")
 WALLET = ("wallet_events", "publishers")
@@ -63,7 +67,14 @@ def _folder(spark: SparkSession, job: str, tables_dir: str) -> str:
 
 def _read(spark: SparkSession, tables_dir: str, names: tuple[str, ...], period: OpenMonth | None = None) -> Tables:
     """The named inputs; with ``period`` month-partitioned fact tables are pruned to it."""
-    return Tables.read(spark, tables_dir, names, period)
+    tables = Tables.read(spark, tables_dir, names, period)
+    closed = spark.conf.get(HISTORY_SETTING, None) if "monthly_history" in names else None
+    if not closed:
+        return tables
+    newest = read_latest(spark, closed)
+    if newest is None:
+        raise ValueError(f"{HISTORY_SETTING} names {closed}, which holds no closed history")
+    return replace(tables, monthly_history=conform(newest, "monthly_history"))
 
 
 # Reports
@@ -306,8 +317,8 @@ def voucher_issue_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def voucher_reissue_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Voucher ids issued more than once in a month and what the repeats add."""
-    t = _read(spark, tables_dir, ("voucher_links", "vouchers"))
-    return reconcile.voucher_reissue_audit(t.voucher_links, t.vouchers)
+    t = _read(spark, tables_dir, CHAIN)
+    return reconcile.voucher_reissue_audit(t.payments, t.voucher_links, t.vouchers)
 
 
 def link_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -633,36 +644,42 @@ def _path(tables_dir: str, table: str) -> str:
     return f"{tables_dir.rstrip('/')}/{table}.parquet"
 
 
+def _stream_folder(spark: SparkSession, job: str, tables_dir: str, tables: tuple[str, ...]) -> str:
+    """The job's folder for these inputs; a single file that was replaced starts a folder, and so a stream, of its own."""
+    versions = "".join(file_version(spark, _path(tables_dir, t)) for t in tables)
+    return _folder(spark, job, f"{tables_dir.rstrip('/')}?{versions}" if versions else tables_dir)
+
+
 def stream_wallet_month_totals(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Monthly redemption and spending totals kept current from the wallet event stream."""
     pubs = _read(spark, tables_dir, ("publishers",)).publishers
-    out = folder or _folder(spark, "stream_wallet_month_totals", tables_dir)
+    out = folder or _stream_folder(spark, "stream_wallet_month_totals", tables_dir, ("wallet_events",))
     return streams.wallet_month_totals(spark, _path(tables_dir, "wallet_events"), pubs, out)
 
 
 def stream_payment_month_totals(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Monthly unit payment totals kept current from the payment stream."""
-    out = folder or _folder(spark, "stream_payment_month_totals", tables_dir)
+    out = folder or _stream_folder(spark, "stream_payment_month_totals", tables_dir, ("payments",))
     return streams.payment_month_totals(spark, _path(tables_dir, "payments"), out)
 
 
 def stream_live_month_totals(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The idv unit's monthly measures kept current from four fact streams."""
     pubs = _read(spark, tables_dir, ("publishers",)).publishers
-    out = folder or _folder(spark, "stream_live_month_totals", tables_dir)
+    out = folder or _stream_folder(spark, "stream_live_month_totals", tables_dir, FACT_TABLES)
     paths = {t: _path(tables_dir, t) for t in FACT_TABLES}
     return streams.live_month_totals(spark, paths, pubs, out)
 
 
 def stream_event_dedup(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Each distinct wallet event once, from the event stream."""
-    out = folder or _folder(spark, "stream_event_dedup", tables_dir)
+    out = folder or _stream_folder(spark, "stream_event_dedup", tables_dir, ("wallet_events",))
     return streams.event_dedup(spark, _path(tables_dir, "wallet_events"), out)
 
 
 def stream_daily_publisher_redeem(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Daily redemption count and amount per publisher from the event stream."""
-    out = folder or _folder(spark, "stream_daily_publisher_redeem", tables_dir)
+    out = folder or _stream_folder(spark, "stream_daily_publisher_redeem", tables_dir, ("wallet_events",))
     return streams.daily_publisher_redeem(spark, _path(tables_dir, "wallet_events"), out)
 
 

@@ -389,14 +389,18 @@ def link_status_mix(links: DataFrame) -> DataFrame:
     )
 
 
-def voucher_reissue_audit(links: DataFrame, vouchers: DataFrame) -> DataFrame:
-    """Voucher ids issued more than once in a UTC month, and what the repeats add.
+def voucher_reissue_audit(
+    payments: DataFrame, links: DataFrame, vouchers: DataFrame, token: str = MERCHANT_TOKEN
+) -> DataFrame:
+    """Voucher ids issued more than once in a UTC month, and what the repeats add to the reports.
 
-    The reconciliation pairs each successful link of the month with every issue
-    of its voucher id in that month, so an id issued ``n`` times adds ``n - 1``
-    chain rows per link and all ``n`` amounts to the voucher revenue. Both sides
-    are aggregated per (month, voucher id) before they meet.
+    The reconciliation pairs each eligible payment of the month, through each of its
+    successful links, with every issue of the voucher id in that month. An id issued ``n``
+    times therefore adds ``n - 1`` chain rows to each such pair, and all amounts but the
+    first issue's. The first issue is the earliest, and of several at that time the one
+    with the smallest amount. Every side is aggregated per key before it meets another.
     """
+    first = F.min_by(F.struct("amount"), F.struct("updated_at", "amount"))
     issued = (
         month_vouchers(vouchers, None, keep_month=True)
         .groupBy("month", F.col("trx_id").alias("voucher_id"))
@@ -404,23 +408,27 @@ def voucher_reissue_audit(links: DataFrame, vouchers: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("issues"),
             F.countDistinct("amount").alias("distinct_amounts"),
             F.sum("amount").alias("amount_sum"),
+            first.alias("first_issue"),
         )
-        .where(F.col("issues") > 1)
+        .where((F.col("issues") > 1) & F.col("voucher_id").isNotNull())
     )
-    linked = (
-        successful_links(links, None, keep_month=True)
-        .groupBy(F.col("month").alias("l_month"), F.col("t_id"))
-        .agg(F.count(F.lit(1)).alias("successful_links"))
+    paid = payment_keys(eligible_payments(payments, None, token, keep_month=True), ["month"])
+    paid = paid.where(F.col("trx_id").isNotNull()).select("month", "trx_id", "payment_rows")
+    counted = (
+        link_keys(successful_links(links, None, keep_month=True), ["month"])
+        .join(paid, ["month", "trx_id"])
+        .groupBy("month", F.col("t_id").alias("voucher_id"))
+        .agg(F.sum(F.col("links") * F.col("payment_rows")).alias("pairs"))
     )
-    j = issued.join(linked, (issued.month == linked.l_month) & (issued.voucher_id == linked.t_id), "left")
-    n = F.coalesce("successful_links", F.lit(0))
-    return j.select(
+    pairs = F.coalesce("pairs", F.lit(0))
+    extra = F.coalesce("amount_sum", F.lit(0)) - F.coalesce("first_issue.amount", F.lit(0))
+    return issued.join(counted, ["month", "voucher_id"], "left").select(
         "month",
         "voucher_id",
         "issues",
         "distinct_amounts",
         "amount_sum",
-        n.alias("successful_links"),
-        (n * F.col("amount_sum")).alias("counted_voucher_amount"),
-        (n * (F.col("issues") - 1)).alias("extra_chain_rows"),
+        pairs.alias("counted_links"),
+        (pairs * (F.col("issues") - 1)).alias("extra_chain_rows"),
+        (pairs * extra).alias("extra_voucher_amount"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.expressions import OpenMonth, month_start, resolve_as_of
 from tallyhouse.plans.reports import unit_measures
 from tallyhouse.schemas import EXTERNAL_UNIT, MEASURES, RAW_UNIT, SCHEMAS
-from tallyhouse.sources.store import read_latest, write_table
+from tallyhouse.sources.store import write_table
 from tallyhouse.sources.tables import Tables
 
 HISTORY_COLUMNS: tuple[str, ...] = tuple(f.name for f in SCHEMAS["monthly_history"].fields)
@@ -73,15 +73,13 @@ def close_month(
 ) -> DataFrame:
     """Close a month into a versioned history store and return the new version.
 
-    The base is the store's newest committed version, or ``tables.monthly_history``
-    when the store is empty. The new version is the base with the unit's rows of
+    The new version is ``tables.monthly_history`` as it is now, with the unit's rows of
     the closed month replaced by the live row; other units and months are copied
-    unchanged. Closing the same month again replaces the row with an identical
-    one, so reruns give the same table.
+    unchanged. Closing the same month again gives the same table. To close one month
+    after another, pass the newest version as ``tables.monthly_history``.
     """
     m = month_start(close_month_date)
-    base = read_latest(spark, store_path)
-    base = (base if base is not None else tables.monthly_history).select(*HISTORY_COLUMNS)
+    base = tables.monthly_history.select(*HISTORY_COLUMNS)
     live = unit_measures(tables, OpenMonth.of(m), unit).select(*HISTORY_COLUMNS)
     return write_table(close_month_rows(base, live, m, unit), store_path).select(*HISTORY_COLUMNS)
 

@@ -2,7 +2,8 @@
 
 Jobs write to a shared folder that every executor can reach. It is the
 session's ``spark.checkpoint.dir``; when that is unset, the session's
-``spark.sql.warehouse.dir``, the catalog's own location for managed tables.
+``spark.sql.warehouse.dir``, the catalog's own location for managed tables. On a
+cluster the latter must not be a folder of one machine.
 
 Nothing is ever overwritten or deleted. Every write goes to a new
 ``run=<id>`` folder with Spark's ``errorifexists`` mode and counts once it is
@@ -30,6 +31,8 @@ def shared_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"{root} is on one machine; set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 

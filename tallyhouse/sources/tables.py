@@ -8,11 +8,14 @@ Parquet scan read only the declared columns.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyhouse.schemas import FACT_TABLES, INPUT_TABLES, SCHEMAS
 
@@ -46,8 +49,11 @@ def _readable(actual: T.DataType, declared: T.DataType) -> bool:
 
 def check_schema(df: DataFrame, table: str) -> None:
     """Raise :class:`SchemaMismatch` unless ``df`` carries every declared column of ``table``."""
+    _check_fields({f.name: f.dataType for f in df.schema.fields}, table)
+
+
+def _check_fields(fields: dict[str, T.DataType], table: str, where: str = "") -> None:
     declared = SCHEMAS[table]
-    fields = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for field in declared.fields:
         if field.name not in fields:
@@ -58,7 +64,49 @@ def check_schema(df: DataFrame, table: str) -> None:
                 f"expected {field.dataType.simpleString()}"
             )
     if problems:
-        raise SchemaMismatch(f"{table}: " + "; ".join(problems))
+        raise SchemaMismatch(f"{table}{where}: " + "; ".join(problems))
+
+
+def check_files(df: DataFrame, table: str) -> None:
+    """Raise :class:`SchemaMismatch` unless every Parquet file of ``df`` carries ``table``'s columns.
+
+    Spark takes a folder's schema from one file and reads what another file lacks as NULL.
+    Tasks therefore read each file's footer, and one row per distinct schema comes back.
+    A declared column may also be a partition column, which stands in the path.
+    """
+    files = df.inputFiles()
+    if len(files) < 2:  # its schema is that of df
+        return
+    names = SCHEMAS[table].names
+
+    def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.fs
+        import pyarrow.parquet
+
+        for batch in batches:
+            found = {}
+            for path in batch.column(0).to_pylist():
+                store, inner = pyarrow.fs.FileSystem.from_uri(path)
+                with store.open_input_file(inner) as file:
+                    schema = pyarrow.parquet.read_schema(file)
+                own = [schema.field(n) for n in names if n in schema.names]
+                absent = [n for n in names if n not in schema.names and f"/{n}=" not in path]
+                key = pa.schema(own).remove_metadata().serialize().to_pybytes(), ",".join(absent)
+                found.setdefault(key, path)
+            rows = [(schema, absent, path) for (schema, absent), path in found.items()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.binary(), pa.string(), pa.string()))],
+                ["columns", "absent", "path"],
+            )
+
+    spark = df.sparkSession
+    paths = spark.createDataFrame([(f,) for f in files], "path string")
+    shapes = paths.repartition(min(len(files), 1000)).mapInArrow(footers, "columns binary, absent string, path string")
+    actual = {f.name: f.dataType for f in df.schema.fields}
+    for shape in shapes.groupBy("columns", "absent").agg(F.min("path").alias("path")).collect():
+        own = {f.name: from_arrow_type(f.type) for f in pa.ipc.read_schema(pa.py_buffer(shape.columns))}
+        fields = {n: t for n, t in (actual | own).items() if n not in shape.absent.split(",")}
+        _check_fields(fields, table, f" in {shape.path}")
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -88,13 +136,14 @@ MONTH_PARTITION = "updated_month"
 def read_table(spark: SparkSession, path: str, table: str, period=None) -> DataFrame:
     """Read one input from Parquet at ``path`` and conform it to ``table``'s schema.
 
-    The schema comes from the Parquet footers and is checked before any row is read.
+    The schema of every file comes from its footer and is checked before any row is read.
     ``period`` (an object with ``start`` and ``end`` dates) prunes a table partitioned by
     ``updated_month`` to the partitions of that period; the row-level month filter still
     applies.
     """
     df = spark.read.parquet(path)
     check_schema(df, table)
+    check_files(df, table)
     if period is not None and MONTH_PARTITION in df.columns:
         first = period.start.replace(day=1)
         part = F.col(MONTH_PARTITION)
@@ -102,6 +151,10 @@ def read_table(spark: SparkSession, path: str, table: str, period=None) -> DataF
     return conform(df, table)
 
 
+# A tables folder that starts like this names a catalog schema instead: "catalog:revenue".
+CATALOG = "catalog:"
+
+
 @dataclass(frozen=True)
 class Tables:
     """The seven inputs of the revenue reports, each conformed to its declared schema."""
@@ -131,9 +184,13 @@ class Tables:
         Only the listed inputs are opened, so a job that needs two tables does not
         require the other five to exist. With ``period``, fact tables partitioned
         by ``updated_month`` are pruned to that period's partitions; pass it only
-        when every use of the fact tables is cut to that period.
+        when every use of the fact tables is cut to that period. ``catalog:sales`` reads
+        the tables or views of schema ``sales`` and ``catalog:`` those of the current one.
         """
         frames = {t: None for t in INPUT_TABLES}
+        if tables_dir.startswith(CATALOG):
+            schema = tables_dir.removeprefix(CATALOG)
+            return cls(**frames | {t: conform(spark.table(f"{schema}.{t}" if schema else t), t) for t in names})
         for t in names:
             frames[t] = read_table(
                 spark, f"{tables_dir.rstrip('/')}/{t}.parquet", t, period if t in FACT_TABLES else None

@@ -167,7 +167,6 @@ FACT_STREAM_COLUMNS: dict[str, str] = {
     "trx_id": "bigint",
     "t_id": "bigint",
     "amount": "bigint",
-    "item": "string",
     "merchant": "string",
     "accepted": "int",
     "status": "int",

@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources.tables import conform
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.getFileStatus(p).isDirectory())
+def _status(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
+
+
+def file_version(spark: SparkSession, path: str) -> str:
+    """Time and size of a single-file table, so that a replaced file is known as new input; empty for a folder."""
+    status = _status(spark, path)
+    return "" if status.isDirectory() else f"{status.getModificationTime()}-{status.getLen()}"
 
 
 def fact_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -28,7 +32,7 @@ def fact_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_dir(spark, path):
+    if _status(spark, path).isDirectory():
         stream = reader.parquet(path)
     else:
         folder, name = posixpath.split(path.rstrip("/"))

@@ -141,3 +141,46 @@ def test_dashboard_keeps_files_already_in_out_dir(spark, scratch_dir):
     dashboard.dashboard_refresh(spark, frames(spark), out, AS_OF)
     dashboard.dashboard_refresh(spark, frames(spark), out, AS_OF)
     assert open(f"{out}/notes.txt").read() == "kept"
+
+
+def test_a_closed_month_starts_from_current_history_and_reaches_the_reports(spark, scratch_dir):
+    folder, store = golden.write_parquet(spark, f"{scratch_dir}/in"), f"{scratch_dir}/closed"
+    jobs.history_close_month(spark, folder, "2024-03-01", store)
+    added = ("ndi", date(2024, 2, 1), 7, 7, 7, 7, 7, 7, 7, 7, 7)
+    t = frames(spark, monthly_history=golden.HISTORY + [added])
+    assert added in bag(history.close_month(spark, t, date(2024, 3, 1), store))
+    # In April, March counts once: from the closed history, with the row added since.
+    before = jobs.report_idv(spark, folder, "2024-04-15").collect()[0]
+    spark.conf.set(jobs.HISTORY_SETTING, store)
+    try:
+        after = jobs.report_idv(spark, folder, "2024-04-15").collect()[0]
+    finally:
+        spark.conf.unset(jobs.HISTORY_SETTING)
+    assert after.total_trx - before.total_trx == LIVE_ROW[2] and after.rev_purchase - before.rev_purchase == LIVE_ROW[3]
+
+
+def test_reissues_add_what_comes_after_the_first_issue(spark):
+    from golden import ts
+    from tallyhouse.operators.reconcile import voucher_reissue_audit
+
+    t = frames(
+        spark,
+        # Payment 1 is delivered twice and has one link; payment 2 is refused, so its link adds nothing.
+        payments=[(1, 10, "a", "IDV", 1, ts("2024-03-01")), (1, 10, "a", "IDV", 1, ts("2024-03-02")), (2, 10, "a", "IDV", 0, ts("2024-03-01"))],
+        voucher_links=[(1, 5, 1, 1, ts("2024-03-01")), (2, 5, 1, 1, ts("2024-03-01"))],
+        vouchers=[(5, 100, "v", ts("2024-03-03")), (5, 30, "v", ts("2024-03-04")), (5, 40, "v", ts("2024-03-05")), (6, 1, "v", ts("2024-03-03"))],
+    )
+    rows = bag(voucher_reissue_audit(t.payments, t.voucher_links, t.vouchers))
+    assert rows == [(date(2024, 3, 1), 5, 3, 3, 170, 2, 4, 140)]
+
+
+def test_repeated_rows_are_counted_exactly(spark):
+    from golden import ts
+    from tallyhouse.plans.audits import repeated_rows
+
+    # Texts that run together alike, a NULL beside the word, and times a microsecond apart are all different rows.
+    rows = [("a", "bc"), ("ab", "c"), ("ab", "c"), (None, "c"), (None, "c"), ("null", "c")]
+    got = repeated_rows(spark.createDataFrame(rows, "x string, y string"), "t").collect()
+    assert [tuple(r) for r in got] == [("t", 6, 4, 2)]
+    times = [(ts("2024-03-01 00:00:00.000001"),), (ts("2024-03-01 00:00:00.000002"),)]
+    assert repeated_rows(spark.createDataFrame(times, "x timestamp"), "t").collect()[0].repeated_rows == 0

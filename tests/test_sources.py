@@ -53,3 +53,47 @@ def test_every_input_is_checked_before_use(spark):
 def test_read_only_named_inputs(spark, data_dir):
     t = Tables.read(spark, f"{data_dir}/sf0.001", ("payments",))
     assert t.payments is not None and t.vouchers is None
+
+
+@pytest.mark.parametrize(("second", "problem"), [("id bigint", "missing column name"), ("id string, name string", "column id is string")])
+def test_every_file_of_a_folder_is_checked(spark, scratch_dir, second, problem):
+    folder = f"{scratch_dir}/in/publishers.parquet"
+    spark.createDataFrame([(1, "a")], "id bigint, name string").coalesce(1).write.parquet(folder)
+    assert Tables.read(spark, f"{scratch_dir}/in", ("publishers",)).publishers.count() == 1
+    rows = [(2,)] if second == "id bigint" else [("2", "b")]
+    spark.createDataFrame(rows, second).coalesce(1).write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatch, match=problem):
+        Tables.read(spark, f"{scratch_dir}/in", ("publishers",))
+
+
+def test_files_of_several_readable_types_and_partitions_pass(spark, scratch_dir):
+    folder = f"{scratch_dir}/in/publishers.parquet"
+    spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string").write.partitionBy("name").parquet(folder)
+    rows = Tables.read(spark, f"{scratch_dir}/in", ("publishers",)).publishers.collect()
+    assert sorted(map(tuple, rows)) == [(1, "a"), (2, "b")]
+
+
+def test_reports_read_catalog_views(spark, scratch_dir):
+    import golden
+    from tallyhouse import jobs
+
+    golden.frames(spark).register_views()
+    assert tuple(jobs.report_main(spark, "catalog:", golden.AS_OF).collect()[0]) == golden.REPORTS["main"]
+    for table in SCHEMAS:
+        spark.catalog.dropTempView(table)
+
+
+def test_a_cluster_needs_a_shared_folder():
+    from types import SimpleNamespace
+
+    from tallyhouse.sources.store import shared_root
+
+    def session(master: str, **conf: str):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: conf.get(key.split(".")[-2], default)), sparkContext=context)
+
+    assert shared_root(session("local[2]", warehouse="file:/tmp/w/")) == "file:/tmp/w"
+    assert shared_root(session("yarn", warehouse="hdfs://a/w")) == "hdfs://a/w"
+    assert shared_root(session("yarn", warehouse="file:/tmp/w", checkpoint="hdfs://a/c")) == "hdfs://a/c"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(session("yarn", warehouse="file:/tmp/w"))

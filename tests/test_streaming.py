@@ -116,3 +116,22 @@ def test_live_month_totals_equal_the_backfill(spark, sf, scratch_dir):
     got = streams.live_month_totals(spark, paths, pubs, f"{scratch_dir}/job")
     want = history.history_backfill(Tables.read(spark, sf, ("payments", "voucher_links", "vouchers", "wallet_events", "publishers")))
     assert bag(got) == bag(want)
+
+
+def test_a_replaced_single_file_is_read_anew(spark, sf, scratch_dir):
+    import shutil
+
+    from tallyhouse import jobs
+
+    path = f"{scratch_dir}/payments.parquet"
+    # The second file's rows are those of the odd-numbered payments only.
+    half = f"{scratch_dir}/half"
+    spark.read.parquet(f"{sf}/payments.parquet").where("trx_id % 2 = 1").coalesce(1).write.parquet(half)
+    shutil.copyfile(f"{sf}/payments.parquet", path)
+    whole = bag(jobs.stream_payment_month_totals(spark, scratch_dir))
+    part = next(p for p in spark.read.parquet(half).inputFiles()).removeprefix("file://")
+    shutil.copyfile(part, path)
+    p = Tables.read(spark, scratch_dir, ("payments",)).payments
+    want = reconcile.eligible_payments(p, None, keep_month=True).groupBy("month").agg(F.count("trx_id"), F.sum("amount"))
+    got = bag(jobs.stream_payment_month_totals(spark, scratch_dir))
+    assert got == bag(want) != whole

@@ -8,6 +8,7 @@ Parquet scan read only the declared columns.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -67,15 +68,20 @@ def _check_fields(fields: dict[str, T.DataType], table: str, where: str = "") ->
         raise SchemaMismatch(f"{table}{where}: " + "; ".join(problems))
 
 
-def check_files(df: DataFrame, table: str) -> None:
+def check_files(df: DataFrame, table: str, period=None) -> None:
     """Raise :class:`SchemaMismatch` unless every Parquet file of ``df`` carries ``table``'s columns.
 
     Spark takes a folder's schema from one file and reads what another file lacks as NULL.
     Tasks therefore read each file's footer, and one row per distinct schema comes back.
-    A declared column may also be a partition column, which stands in the path.
+    A declared column may also be a partition column, which stands in the path. With
+    ``period``, files in month partitions outside it aren't opened.
     """
-    files = df.inputFiles()
-    if len(files) < 2:  # its schema is that of df
+    files = everything = df.inputFiles()
+    if period is not None:
+        first, end = period.start.replace(day=1).isoformat(), period.end.isoformat()
+        months = (re.search(rf"/{MONTH_PARTITION}=(\d{{4}}-\d\d-\d\d)/", f) for f in files)
+        files = [f for f, month in zip(files, months) if not month or first <= month[1] < end]
+    if len(everything) < 2 or not files:  # a single file's schema is that of df
         return
     names = SCHEMAS[table].names
 
@@ -143,7 +149,7 @@ def read_table(spark: SparkSession, path: str, table: str, period=None) -> DataF
     """
     df = spark.read.parquet(path)
     check_schema(df, table)
-    check_files(df, table)
+    check_files(df, table, period)
     if period is not None and MONTH_PARTITION in df.columns:
         first = period.start.replace(day=1)
         part = F.col(MONTH_PARTITION)

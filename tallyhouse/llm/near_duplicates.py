@@ -11,8 +11,10 @@
    is confirmed on the full shingle sets, and confirmed links are joined to components.
 5. A text that isn't similar to the hub may still be similar to another member. Buckets
    that hold several components therefore get two new hubs in each further pass. A bucket
-   is done when it is one component or when every member has been a hub, and the search
-   ends when no bucket is left or a pass over those left confirms no link.
+   is done when it is one component or when every member has been a hub.
+6. When a pass confirms no link, the texts of the buckets left are settled by an exact
+   join on their rarest shingles. Two similar texts always share one of them, while a
+   passage that many texts have in common isn't among them.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ _BINS = np.arange(BINS, dtype=np.uint64)
 _PROBES = np.random.default_rng(7).integers(0, BINS, (4096, BINS))
 _SALTS = mixed(np.arange(1, BANDS + 1, dtype=np.uint64))
 HUBS = 2  # new hubs of a bucket in each pass
+SLOTS = 2**20  # counters that tell rare shingles from common ones
 _ORDERS = 2**52
 _FACTORS = mixed(np.arange(101, 101 + ROWS, dtype=np.uint64)) | np.uint64(1)
 
@@ -124,6 +127,88 @@ def _possible(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(SLOTS - 1)).astype(np.int64)
+
+
+def _slot_counts(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache, counts = WordHashes(), np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                np.add.at(counts, _slots(shingle_set(text.as_py(), width, cache)), 1)
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["slot", "n"])
+
+    return run
+
+
+def _rarest(width: int, percent: int, counts):
+    """The rarest shingles of each text, so many that every similar text has one of them among its own.
+
+    A similar text shares at least ``percent`` of a text's shingles. In one common order of
+    all shingles, the first shared one thus comes before the last ``percent`` of either text.
+    ``rest`` says how many shingles of the text come from this one on.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache = WordHashes()
+        for batch in batches:
+            found = [np.empty(0, np.uint64)]
+            for text in batch.column(3):
+                shingles = shingle_set(text.as_py(), width, cache)
+                shared = -(-percent * len(shingles) // 100)
+                order = np.argsort(counts.value[_slots(shingles)], kind="stable")
+                found.append(shingles[order[: len(shingles) - max(shared, 1) + 1]])
+            rows = np.repeat(np.arange(batch.num_rows), [len(f) for f in found[1:]])
+            columns = [c.take(pa.array(rows)) for c in batch.columns[:3]]
+            places = np.concatenate([np.arange(len(f)) for f in found])
+            rest = pa.array(columns[1].to_numpy() - places)
+            shingle = pa.array(np.concatenate(found).view(np.int64))
+            names = ["doc_id", "n_shingles", "component", "shingle", "rest"]
+            yield pa.RecordBatch.from_arrays([*columns, shingle, rest], names)
+
+    return run
+
+
+def _all_possible(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Every pair of ``members`` from different components that may be similar, as links.
+
+    Texts that share a rare shingle and mostly belong to one component are paired with the
+    others only, so a large component costs no pairs within itself.
+    """
+    left = stored(members.select("doc_id", "n_shingles", "component").distinct().join(texts, "doc_id"), "unsettled")
+    slots = left.select("text").mapInArrow(_slot_counts(width), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    counts = np.zeros(SLOTS, np.int64)
+    table = slots.toArrow()
+    counts[table["slot"].to_numpy()] = table["n"].to_numpy()
+    shared_counts = left.sparkSession.sparkContext.broadcast(counts)
+
+    rows = left.select("doc_id", "n_shingles", "component", "text")
+    schema = "doc_id long, n_shingles long, component long, shingle long, rest long"
+    rare = stored(rows.mapInArrow(_rarest(width, percent, shared_counts), schema), "rare_shingles")
+    sizes = rare.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
+    rare = stored(rare.join(largest.where("parts > 1").drop("parts"), "shingle"), "shared_shingles")
+    others = rare.where("component <> main").select(
+        "shingle",
+        F.col("doc_id").alias("b"),
+        F.col("n_shingles").alias("hub_size"),
+        F.col("component").alias("hub_component"),
+        F.col("rest").alias("hub_rest"),
+    )
+    once = (F.col("component") == F.col("main")) | (F.col("component") < F.col("hub_component"))
+    # From the first shared shingle on, both texts must have as many left as similar texts of their sizes share.
+    enough = (100 + percent) * F.least("rest", "hub_rest") >= percent * (F.col("n_shingles") + F.col("hub_size"))
+    pairs = rare.join(others, "shingle").where(once & (F.col("component") != F.col("hub_component")) & enough)
+    swapped = F.col("doc_id") < F.col("b")
+    a, b = F.struct(F.col("doc_id").alias("id"), "component"), F.struct(F.col("b").alias("id"), F.col("hub_component").alias("component"))
+    pairs = pairs.select(F.when(swapped, b).otherwise(a).alias("x"), F.when(swapped, a).otherwise(b).alias("y")).distinct()
+    return pairs.select(
+        F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.component").alias("component"), F.col("y.component").alias("hub_component")
+    )
+
+
 def _relabelled(labels: DataFrame, found: DataFrame) -> DataFrame:
     """``labels`` after the components that ``found`` links have become one.
 
@@ -181,8 +266,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         new = not found.isEmpty()
         if new:
             labels = _relabelled(labels, found)
-        if not new and done:
-            break
         now = labels.select(F.col("id").alias("doc_id"), F.col("component").alias("now"))
         placed = members.where(F.col("n") > done).join(now, "doc_id", "left")
         placed = placed.withColumn("component", F.coalesce("now", "doc_id")).drop("now")
@@ -190,6 +273,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         members = stored(placed.join(mixed_ones.where("low <> high").select("bucket"), "bucket"), "buckets")
         if members.isEmpty():
             break
+        if not new and done:
+            links = _all_possible(members, texts, shingle_words, percent).join(tried, ["a", "b"], "left_anti")
+            found = stored(_confirm(stored(links, "possible_links"), texts, shingle_words, percent), "confirmed_links")
+            if not found.isEmpty():
+                labels = _relabelled(labels, found)
+            break
         ordered = members.withColumn("order", order)
         place = F.col("order") / _ORDERS * F.col("n")  # below n, so each member is a hub in one pass
         hubs = ordered.where((place >= done) & (place < done + HUBS)).select("bucket", hub.alias("hub"), F.col("order").alias("hub_order"))

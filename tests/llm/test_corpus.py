@@ -78,6 +78,17 @@ def test_near_duplicates_equal_all_pairs(docs, rows, width):
     assert {r.doc_id for r in kept.collect()} == {None} | {i for i in sets if component[i] == i}
 
 
+def test_near_copies_among_many_texts_with_one_passage_are_all_found(spark):
+    """All texts are 79 % alike; text 300 + i also shares seven of its own words with text 20 * i, which makes 80 %."""
+    passage = prose(1, 380)
+    own = [prose(1_000 + i, 50) for i in range(312)]
+    for i in range(12):
+        own[300 + i] = " ".join([*own[20 * i].split()[:7], *own[300 + i].split()[7:]])
+    docs = spark.createDataFrame([(i, f"{passage} {text}") for i, text in enumerate(own)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == {i: i if i < 300 else 20 * (i - 300) for i in range(len(own))}
+
+
 def test_exact_duplicates_keep_the_largest_id(docs, rows):
     groups: dict[str, list] = {}
     for doc, text, *_ in rows:

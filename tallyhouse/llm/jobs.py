@@ -15,6 +15,7 @@ from tallyhouse.llm import (
     class_ngrams,
     exact_duplicates as equal_texts,
     language_id,
+    marked_words,
     mixing,
     near_duplicates as similar_texts,
     packing,
@@ -25,6 +26,7 @@ from tallyhouse.llm import (
 )
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 # The share of the mixed corpus that a source is held to; the others share the rest by size.
 SOURCE_WEIGHTS = {"src0": 0.2}
@@ -42,9 +44,9 @@ def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}.parquet")
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The packing job's tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(folder: str | None = None, name: str = TOKENIZER) -> str:
+    """The tokenizer file ``name`` in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,3 +100,15 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document."""
     return language_id.identify_languages(read(spark, tables_dir, "documents"))
+
+
+def subword_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many SentencePiece ids each document has, with digests of the ids and of what they decode to."""
+    found = marked_words.encode_texts(read(spark, tables_dir, "documents"), tokenizer_path(name=PIECE_MODEL))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )

@@ -83,6 +83,19 @@ def in_month(df: DataFrame, column: str, month: OpenMonth) -> Column:
     return (c >= _instant(month.start, ntz)) & (c < _instant(month.end, ntz))
 
 
+def in_months(df: DataFrame, column: str, months: list[date]) -> Column:
+    """``column`` falls in one of ``months`` (first days), read in UTC; neighbouring months make one pushed range."""
+    found, ranges = F.lit(False), []
+    for first in sorted(set(months)):
+        if ranges and ranges[-1].end == first:
+            ranges[-1] = OpenMonth(ranges[-1].start, next_month_start(first))
+        else:
+            ranges.append(OpenMonth.of(first))
+    for i, period in enumerate(ranges):
+        found = in_month(df, column, period) if i == 0 else found | in_month(df, column, period)
+    return found
+
+
 def utc_date(df: DataFrame, column: str) -> Column:
     """Calendar date of a timestamp column in UTC, whatever the session time zone."""
     c = F.col(column)
@@ -133,6 +146,16 @@ def is_redemption(product: Column | str, products: tuple[str, ...] = REDEMPTION_
     return F.coalesce(p.isin(*products), F.lit(False))
 
 
+def row_digest(df: DataFrame) -> Column:
+    """A SHA-256 digest of all columns of ``df``: equal for exact repeats of a row, NULL being equal to NULL.
+
+    Instants are taken as microseconds, because local time repeats an hour each autumn.
+    """
+    instants = {f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)}
+    values = [(F.unix_micros(c) if c in instants else F.col(c)).cast("string") for c in df.columns]
+    return F.unhex(F.sha2(F.to_json(F.array(*values)), 256))
+
+
 def accepted(flag: str = "accepted") -> Column:
     """The flag equals 1; NULL and every other value fail.
 

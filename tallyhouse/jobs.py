@@ -33,12 +33,12 @@ from tallyhouse.functions.expressions import (
 )
 from tallyhouse.functions.expressions import count_label as expr_count_label
 from tallyhouse.functions.expressions import money_label as expr_money_label
-from tallyhouse.operators import reconcile, totals, wallet
-from tallyhouse.plans import audits, dashboard, estimates, history, reports, snapshot, summaries
+from tallyhouse.operators import reconcile, settlement, totals, wallet
+from tallyhouse.plans import audits, dashboard, estimates, history, reports, snapshot, summaries, tracing
 from tallyhouse.plans.sql import BUSINESS_REPORT_SQL, sql_query as run_sql
 from tallyhouse.schemas import FACT_TABLES, INPUT_TABLES, RAW_UNIT
-from tallyhouse.sources.store import job_folder, read_latest, write_table
-from tallyhouse.sources.tables import Tables, conform
+from tallyhouse.sources.store import inputs_key, job_folder, read_latest, write_table
+from tallyhouse.sources.tables import CATALOG, Tables, conform
 from tallyhouse.streaming import jobs as streams
 from tallyhouse.streaming.sources import file_version
 
@@ -129,6 +129,11 @@ def union_unit_sources(spark: SparkSession, tables_dir: str, unit: str = RAW_UNI
     return reports.unit_sources(_read(spark, tables_dir, INPUT_TABLES, OpenMonth.of(d)), unit, d)
 
 
+def catalog_reports(spark: SparkSession, names: dict[str, str] | None = None, as_of=None) -> DataFrame:
+    """The three reports over catalog tables and views; ``names`` maps an input to its name, by default its own."""
+    return reports.all_reports(Tables.from_catalog(spark, names), run_date(spark, as_of))
+
+
 # Dashboard tables
 
 
@@ -478,7 +483,21 @@ def history_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """idv measures of every month with an eligible payment, written per month."""
     t = _read(spark, tables_dir, LIVE)
     out = out_dir or _folder(spark, "history_backfill", tables_dir)
-    return history.write_backfill(t, out)
+    return history.write_backfill(t, out, inputs=_inputs_state(spark, tables_dir, t, LIVE))
+
+
+def _inputs_state(spark: SparkSession, tables_dir: str, tables: Tables, names: tuple[str, ...]) -> str:
+    """A short key that changes when a file of the named inputs is added, removed or replaced."""
+    files = [f for t in names for f in sorted(getattr(tables, t).inputFiles())]
+    if not tables_dir.startswith(CATALOG):
+        files += [file_version(spark, _path(tables_dir, t)) for t in names]
+    return inputs_key("\n".join(files))
+
+
+def month_rollover(spark: SparkSession, tables_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Close the finished months into the stored history, then give the three reports from it."""
+    t = _read(spark, tables_dir, INPUT_TABLES)
+    return history.month_rollover(t, out_dir or _folder(spark, "month_rollover", tables_dir), run_date(spark, as_of))
 
 
 def history_close_month(
@@ -534,6 +553,41 @@ def daily_revenue(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame
     return audits.daily_revenue(_read(spark, tables_dir, ("payments",) + WALLET, m), m)
 
 
+# Tracing totals back to payments and vouchers
+
+
+def settlement_groups(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Paid and issued amounts of each group of payments and vouchers that links tie together."""
+    t = _read(spark, tables_dir, CHAIN)
+    folder = work_dir or _folder(spark, "settlement_groups", tables_dir)
+    return settlement.settlement_groups(t.payments, t.voucher_links, t.vouchers, folder)
+
+
+def revenue_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's revenue by merchant and item, with subtotals."""
+    return tracing.revenue_drilldown(_read(spark, tables_dir, CHAIN))
+
+
+def revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From reported revenue to money paid and vouchers issued, per month."""
+    return tracing.revenue_bridge(_read(spark, tables_dir, CHAIN))
+
+
+def payment_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many payments of each merchant were accepted, linked and issued a voucher."""
+    return tracing.payment_funnel(_read(spark, tables_dir, CHAIN))
+
+
+def misspelled_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue under names that look like the unit's but are spelled differently."""
+    return tracing.misspelled_revenue(_read(spark, tables_dir, ("payments",) + WALLET))
+
+
+def history_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored months beside the same months recomputed from today's facts."""
+    return tracing.history_restatement(_read(spark, tables_dir, LIVE + ("monthly_history",)))
+
+
 # Scalar functions applied to the inputs
 
 

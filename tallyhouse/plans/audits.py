@@ -6,11 +6,10 @@ aggregates per task, then one small shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tallyhouse.functions.expressions import OpenMonth, accepted, in_month, merchant_matches, utc_date
+from tallyhouse.functions.expressions import OpenMonth, accepted, in_month, merchant_matches, row_digest, utc_date
 from tallyhouse.operators.reconcile import eligible_payments
 from tallyhouse.operators.wallet import wallet_totals
 from tallyhouse.schemas import FACT_TABLES, INPUT_TABLES, MERCHANT_TOKEN
@@ -33,12 +32,6 @@ def source_freshness(tables: Tables, month: OpenMonth) -> DataFrame:
     return out
 
 
-def _exact_text(df: DataFrame, column: str) -> Column:
-    """A column as text that differs whenever its values do; local time would repeat an hour each autumn."""
-    instant = isinstance(df.schema[column].dataType, T.TimestampType)
-    return (F.unix_micros(column) if instant else F.col(column)).cast("string")
-
-
 def repeated_rows(df: DataFrame, source: str) -> DataFrame:
     """One row for ``df``: all rows, distinct rows and exact repeats.
 
@@ -47,9 +40,7 @@ def repeated_rows(df: DataFrame, source: str) -> DataFrame:
     aggregation collapses repeats inside each task first, so even a row repeated
     millions of times costs one shuffled digest per task.
     """
-    values = F.array(*[_exact_text(df, c) for c in df.columns])
-    digest = F.unhex(F.sha2(F.to_json(values), 256))
-    groups = df.groupBy(digest.alias("_digest")).agg(F.count(F.lit(1)).alias("_n"))
+    groups = df.groupBy(row_digest(df).alias("_digest")).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.lit(source).alias("source"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),

@@ -3,20 +3,23 @@
 History is the pre-aggregated store the reports read. It is small (two units,
 one row per month each). The jobs that write it commit a complete new version
 of their output on every run and never change an earlier one, so a rerun or a
-restart after a lost executor leaves the same visible table.
+restart after a lost executor leaves the same visible table. A backfill also keeps
+the months it has finished, so a restart computes only the others.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import OpenMonth, month_start, resolve_as_of
-from tallyhouse.plans.reports import unit_measures
-from tallyhouse.schemas import EXTERNAL_UNIT, MEASURES, RAW_UNIT, SCHEMAS
-from tallyhouse.sources.store import write_table
+from tallyhouse.functions.expressions import OpenMonth, in_months, month_start, resolve_as_of
+from tallyhouse.operators.reconcile import eligible_payments
+from tallyhouse.plans.reports import all_reports, unit_measures
+from tallyhouse.schemas import EXTERNAL_UNIT, FACT_TABLES, MEASURES, RAW_UNIT, REPORT_MEASURES, SCHEMAS
+from tallyhouse.sources.store import committed_runs, write_table
 from tallyhouse.sources.tables import Tables
 
 HISTORY_COLUMNS: tuple[str, ...] = tuple(f.name for f in SCHEMAS["monthly_history"].fields)
@@ -32,13 +35,37 @@ def history_backfill(tables: Tables, unit: str = RAW_UNIT) -> DataFrame:
     return unit_measures(tables, None, unit).select(*HISTORY_COLUMNS)
 
 
-def write_backfill(tables: Tables, folder: str, unit: str = RAW_UNIT) -> DataFrame:
+def payment_months(tables: Tables) -> DataFrame:
+    """``month``: every month with an eligible payment."""
+    return eligible_payments(tables.payments, None, keep_month=True).select("month").distinct()
+
+
+def months_measures(tables: Tables, months: list[date], unit: str = RAW_UNIT) -> DataFrame:
+    """:func:`history_backfill` for ``months`` only; the facts of other months aren't read."""
+    facts = {t: getattr(tables, t) for t in FACT_TABLES}
+    return history_backfill(replace(tables, **{t: df.where(in_months(df, "updated_at", months)) for t, df in facts.items()}), unit)
+
+
+def write_backfill(
+    tables: Tables, folder: str, unit: str = RAW_UNIT, inputs: str = "", months_at_once: int = 12
+) -> DataFrame:
     """Write :func:`history_backfill` as a new run partitioned by month and return it.
 
-    A run holds every month once; a restart after a stop commits a new complete
-    run instead of adding months to a half-written one.
+    Months are computed ``months_at_once`` at a time, newest first, and each part is stored
+    when it is done. A restart after a stop finds these parts and computes only the other
+    months. ``inputs`` names the state of the inputs: parts made from another state don't count.
     """
-    return write_table(history_backfill(tables, unit), folder, partition_by=["month"]).select(*HISTORY_COLUMNS)
+    spark = tables.payments.sparkSession
+    parts = f"{folder}/parts/{len(committed_runs(spark, folder))}-{inputs}"  # of the run that isn't committed yet
+    done = [spark.read.parquet(path) for path in committed_runs(spark, parts)]
+    finished = {r.month for part in done for r in part.select("month").collect()}
+    months = sorted({r.month for r in payment_months(tables).collect()} - finished, reverse=True)
+    for i in range(0, len(months), months_at_once):
+        done.append(write_table(months_measures(tables, months[i : i + months_at_once], unit).coalesce(1), parts))
+    rows = spark.createDataFrame([], SCHEMAS["monthly_history"]).select(*HISTORY_COLUMNS)
+    for part in done:
+        rows = rows.unionByName(part)
+    return write_table(rows, folder, partition_by=["month"]).select(*HISTORY_COLUMNS)
 
 
 def close_month_rows(history: DataFrame, live: DataFrame, close_month: date, unit: str = RAW_UNIT) -> DataFrame:
@@ -84,6 +111,31 @@ def close_month(
     return write_table(close_month_rows(base, live, m, unit), store_path).select(*HISTORY_COLUMNS)
 
 
+def months_to_close(tables: Tables, opened: date, unit: str = RAW_UNIT) -> list[date]:
+    """The month before ``opened``, and earlier ones with an eligible payment that history lacks."""
+    stored = tables.monthly_history.where(F.col("type") == unit).select("month")
+    missing = payment_months(tables).where(F.col("month") < F.lit(opened)).join(stored, "month", "left_anti")
+    return sorted({month_start(opened - timedelta(days=1))} | {r.month for r in missing.collect()})
+
+
+def month_rollover(tables: Tables, folder: str, as_of: date | None = None, unit: str = RAW_UNIT) -> DataFrame:
+    """Close all finished months, then give the three reports from the closed history.
+
+    The closed history is ``tables.monthly_history`` with the unit's rows of each month to close
+    replaced by what its facts say now, stored as one new version under ``folder/history``;
+    the input isn't changed. The report rows are stored under ``folder/reports``. Running
+    again gives the same tables, so each closed month is there once.
+    """
+    opened = month_start(resolve_as_of(as_of))
+    months = months_to_close(tables, opened, unit)
+    closing = write_table(months_measures(tables, months, unit), f"{folder}/closed_months")
+    kept = tables.monthly_history.select(*HISTORY_COLUMNS).join(closing.select("type", "month"), ["type", "month"], "left_anti")
+    closed = write_table(kept.unionByName(closing), f"{folder}/history")
+    reports = all_reports(replace(tables, monthly_history=closed), opened)
+    month = F.lit(opened).alias("month")
+    return write_table(reports.select("report", month, *REPORT_MEASURES, "margin"), f"{folder}/reports")
+
+
 def history_problems(history: DataFrame, as_of: date | None = None) -> DataFrame:
     """One row per (history row, problem) for rows that distort the reports.
 

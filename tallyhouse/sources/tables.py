@@ -8,8 +8,10 @@ Parquet scan read only the declared columns.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -68,21 +70,8 @@ def _check_fields(fields: dict[str, T.DataType], table: str, where: str = "") ->
         raise SchemaMismatch(f"{table}{where}: " + "; ".join(problems))
 
 
-def check_files(df: DataFrame, table: str, period=None) -> None:
-    """Raise :class:`SchemaMismatch` unless every Parquet file of ``df`` carries ``table``'s columns.
-
-    Spark takes a folder's schema from one file and reads what another file lacks as NULL.
-    Tasks therefore read each file's footer, and one row per distinct schema comes back.
-    A declared column may also be a partition column, which stands in the path. With
-    ``period``, files in month partitions outside it aren't opened.
-    """
-    files = everything = df.inputFiles()
-    if period is not None:
-        first, end = period.start.replace(day=1).isoformat(), period.end.isoformat()
-        months = (re.search(rf"/{MONTH_PARTITION}=(\d{{4}}-\d\d-\d\d)/", f) for f in files)
-        files = [f for f, month in zip(files, months) if not month or first <= month[1] < end]
-    if len(everything) < 2 or not files:  # a single file's schema is that of df
-        return
+def _schemas_in_tasks(spark: SparkSession, files: list[str], table: str) -> dict[str, T.StructType]:
+    """A file for each distinct schema, from footers that tasks read."""
     names = SCHEMAS[table].names
 
     def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,23 +85,60 @@ def check_files(df: DataFrame, table: str, period=None) -> None:
                 with store.open_input_file(inner) as file:
                     schema = pyarrow.parquet.read_schema(file)
                 own = [schema.field(n) for n in names if n in schema.names]
-                absent = [n for n in names if n not in schema.names and f"/{n}=" not in path]
-                key = pa.schema(own).remove_metadata().serialize().to_pybytes(), ",".join(absent)
-                found.setdefault(key, path)
-            rows = [(schema, absent, path) for (schema, absent), path in found.items()]
+                found.setdefault((pa.schema(own).remove_metadata().serialize().to_pybytes(), _partitioned(path, names)), path)
+            rows = [(schema, path) for (schema, _), path in found.items()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.binary(), pa.string(), pa.string()))],
-                ["columns", "absent", "path"],
+                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.binary(), pa.string()))], ["columns", "path"]
             )
 
-    spark = df.sparkSession
     paths = spark.createDataFrame([(f,) for f in files], "path string")
-    shapes = paths.repartition(min(len(files), 1000)).mapInArrow(footers, "columns binary, absent string, path string")
+    shapes = paths.repartition(min(len(files), 1000)).mapInArrow(footers, "columns binary, path string")
+    found = {}
+    for shape in shapes.groupBy("columns").agg(F.collect_set("path").alias("paths")).collect():
+        fields = [T.StructField(f.name, from_arrow_type(f.type)) for f in pa.ipc.read_schema(pa.py_buffer(shape.columns))]
+        found |= {path: T.StructType(fields) for path in shape.paths}
+    return found
+
+
+def _schemas_by_spark(spark: SparkSession, files: list[str]) -> dict[str, T.StructType]:
+    """Every file's schema from Spark's own reader, which knows stores that Python libraries can't open."""
+    with ThreadPoolExecutor(32) as pool:
+        return dict(zip(files, pool.map(lambda path: spark.read.parquet(path).schema, files)))
+
+
+def _partitioned(path: str, names: list[str]) -> tuple[str, ...]:
+    """The columns that are partition columns, and so stand in the path."""
+    return tuple(n for n in names if f"/{n}=" in path)
+
+
+_checked: set[str] = set()  # digests of sets of files that have passed
+
+
+def check_files(df: DataFrame, table: str, period=None) -> None:
+    """Raise :class:`SchemaMismatch` unless every Parquet file of ``df`` carries ``table``'s columns.
+
+    Spark takes a folder's schema from one file and reads what another file lacks as NULL.
+    The footers of all files are therefore read once in a session. A declared column may
+    also be a partition column, which stands in the path. With ``period``, files in month
+    partitions outside it aren't opened.
+    """
+    files = everything = df.inputFiles()
+    if period is not None:
+        first, end = period.start.replace(day=1).isoformat(), period.end.isoformat()
+        months = (re.search(rf"/{MONTH_PARTITION}=(\d{{4}}-\d\d-\d\d)/", f) for f in files)
+        files = [f for f, month in zip(files, months) if not month or first <= month[1] < end]
+    if len(everything) < 2 or not files:  # a single file's schema is that of df
+        return
+    key = hashlib.sha256("\n".join([table, *sorted(files)]).encode()).hexdigest()
+    if key in _checked:
+        return
+    spark = df.sparkSession
+    found = _schemas_in_tasks(spark, files, table) if files[0].startswith("file:") else _schemas_by_spark(spark, files)
     actual = {f.name: f.dataType for f in df.schema.fields}
-    for shape in shapes.groupBy("columns", "absent").agg(F.min("path").alias("path")).collect():
-        own = {f.name: from_arrow_type(f.type) for f in pa.ipc.read_schema(pa.py_buffer(shape.columns))}
-        fields = {n: t for n, t in (actual | own).items() if n not in shape.absent.split(",")}
-        _check_fields(fields, table, f" in {shape.path}")
+    for path, schema in found.items():
+        in_path = {n: actual[n] for n in _partitioned(path, SCHEMAS[table].names) if n in actual}
+        _check_fields(in_path | {f.name: f.dataType for f in schema.fields}, table, f" in {path}")
+    _checked.add(key)
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -205,8 +231,15 @@ class Tables:
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: dict[str, str] | None = None) -> Tables:
-        """Read the inputs from catalog tables or views, by default under their own names."""
-        names = names or {t: t for t in INPUT_TABLES}
+        """Read the inputs from catalog tables or views, by default under their own names.
+
+        ``names`` maps an input to the catalog name that holds it. A name that doesn't exist is
+        an error that says so.
+        """
+        names = {t: t for t in INPUT_TABLES} | (names or {})
+        missing = [f"{n} (for {t})" for t, n in names.items() if not spark.catalog.tableExists(n)]
+        if missing:
+            raise SchemaMismatch("no such table or view: " + ", ".join(missing))
         return cls.from_frames(**{t: spark.table(names[t]) for t in INPUT_TABLES})
 
     def register_views(self) -> None:

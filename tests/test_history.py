@@ -184,3 +184,54 @@ def test_repeated_rows_are_counted_exactly(spark):
     assert [tuple(r) for r in got] == [("t", 6, 4, 2)]
     times = [(ts("2024-03-01 00:00:00.000001"),), (ts("2024-03-01 00:00:00.000002"),)]
     assert repeated_rows(spark.createDataFrame(times, "x timestamp"), "t").collect()[0].repeated_rows == 0
+
+
+def test_stopped_backfill_computes_only_the_months_left(spark, scratch_dir, monkeypatch):
+    t, out = frames(spark), f"{scratch_dir}/backfill"
+    compute, asked = history.months_measures, []
+
+    def counted(tables, months, unit):
+        if len(asked) == 2:
+            raise RuntimeError("stopped")
+        asked.append(months)
+        return compute(tables, months, unit)
+
+    monkeypatch.setattr(history, "months_measures", counted)
+    try:
+        history.write_backfill(t, out, months_at_once=1)
+        raise AssertionError("expected a stop after two months")
+    except RuntimeError:
+        assert asked == [[date(2024, 4, 1)], [date(2024, 3, 1)]]
+    asked.clear()
+    got = bag(history.write_backfill(t, out, months_at_once=1))
+    assert asked == [[date(2023, 3, 1)]]
+    assert got == bag(history.history_backfill(t))
+    # The next run starts anew, and so does a restart over other inputs.
+    monkeypatch.setattr(history, "months_measures", compute)
+    assert bag(history.write_backfill(frames(spark, payments=golden.PAYMENTS[:1]), out))[0][1:4] == (date(2024, 3, 1), 1, 100)
+
+
+def test_rollover_closes_each_finished_month_once(spark, scratch_dir):
+    """In April, March is closed and the missing month of 2023 too; February's stored row has no payment and stays."""
+    from tallyhouse.plans.reports import all_reports
+    from tallyhouse.sources.store import read_latest
+
+    stale = ("idv", date(2024, 3, 1), 1, 1, 1, 1, 1, 1, 1, 1, 1)
+    t, out = frames(spark, monthly_history=golden.HISTORY + [stale, stale]), f"{scratch_dir}/rollover"
+    first = bag(history.month_rollover(t, out, date(2024, 4, 10)))
+    closed = bag(read_latest(spark, f"{out}/history"))
+    march_2023 = ("idv", date(2023, 3, 1), 1, 900, None, None, None, 1, 0, None, None)
+    assert closed == sorted([*golden.HISTORY, LIVE_ROW, march_2023], key=repr)
+    assert bag(history.month_rollover(t, out, date(2024, 4, 10))) == first
+    assert bag(read_latest(spark, f"{out}/history")) == closed
+    # 1,500 stored, 6 in March 2024, 1 in March 2023 and 1 in the open month.
+    assert {r[0]: r[2] for r in first} == {"main": 1500 + 6 + 1 + 1 + 200 + 1 + 20, "idv": 1508, "ndi": 220}
+    want = all_reports(frames(spark, monthly_history=closed), date(2024, 4, 10))
+    assert [(r[0], *r[2:]) for r in first] == bag(want)
+
+
+def test_rollover_keeps_stored_rows_of_a_month_without_payments(spark, scratch_dir):
+    from tallyhouse.sources.store import read_latest
+
+    history.month_rollover(frames(spark, payments=[]), scratch_dir, date(2024, 3, 1))
+    assert bag(read_latest(spark, f"{scratch_dir}/history")) == sorted(map(tuple, golden.HISTORY), key=repr)

@@ -97,3 +97,37 @@ def test_a_cluster_needs_a_shared_folder():
     assert shared_root(session("yarn", warehouse="file:/tmp/w", checkpoint="hdfs://a/c")) == "hdfs://a/c"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(session("yarn", warehouse="file:/tmp/w"))
+
+
+def test_stores_that_only_spark_reads_are_checked_once(spark, scratch_dir, monkeypatch):
+    """A folder of two files behind a Hadoop mount table, which no Python library can open."""
+    from tallyhouse.sources import tables
+
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./in", f"file:{scratch_dir}/in")
+    spark.createDataFrame([(1, "a"), (2, "b")], "id long, name string").repartition(2).write.parquet(f"{scratch_dir}/in/publishers.parquet")
+    for _ in range(2):
+        assert Tables.read(spark, "viewfs://store/in", ("publishers",)).publishers.count() == 2
+        monkeypatch.setattr(tables, "_schemas_by_spark", None)  # the second query must not open the files again
+    monkeypatch.undo()
+    spark.createDataFrame([(3,)], "id long").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in/publishers.parquet")
+    with pytest.raises(SchemaMismatch, match="missing column name"):
+        Tables.read(spark, "viewfs://store/in", ("publishers",))
+
+
+def test_reports_over_named_tables_and_views(spark):
+    import golden
+    from tallyhouse import jobs
+
+    t = golden.frames(spark)
+    for name in SCHEMAS:
+        getattr(t, name).createOrReplaceTempView(f"sales_{name}")
+    names = {name: f"sales_{name}" for name in SCHEMAS}
+    got = {r.report: tuple(r)[1:] for r in jobs.catalog_reports(spark, names, golden.AS_OF).collect()}
+    assert got == golden.REPORTS | {"ndi": (*golden.REPORTS["ndi"], None)}
+    with pytest.raises(SchemaMismatch, match="no such table or view: nothing"):
+        jobs.catalog_reports(spark, names | {"vouchers": "nothing"})
+    spark.range(1).createOrReplaceTempView("sales_vouchers")
+    with pytest.raises(SchemaMismatch, match="vouchers: missing column trx_id"):
+        jobs.catalog_reports(spark, names)
+    for name in names.values():
+        spark.catalog.dropTempView(name)

@@ -39,7 +39,7 @@ from tallyhouse.plans.sql import BUSINESS_REPORT_SQL, sql_query as run_sql
 from tallyhouse.schemas import FACT_TABLES, INPUT_TABLES, RAW_UNIT
 from tallyhouse.sources.store import inputs_key, job_folder, read_latest, write_table
 from tallyhouse.sources.tables import CATALOG, Tables, conform
-from tallyhouse.streaming import jobs as streams
+from tallyhouse.streaming import compaction, jobs as streams, overdue
 from tallyhouse.streaming.sources import file_version
 
 AS_OF_SETTING = "tallyhouse.as_of"
@@ -704,25 +704,31 @@ def _stream_folder(spark: SparkSession, job: str, tables_dir: str, tables: tuple
     return _folder(spark, job, f"{tables_dir.rstrip('/')}?{versions}" if versions else tables_dir)
 
 
-def stream_wallet_month_totals(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+def stream_wallet_month_totals(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Monthly redemption and spending totals kept current from the wallet event stream."""
     pubs = _read(spark, tables_dir, ("publishers",)).publishers
     out = folder or _stream_folder(spark, "stream_wallet_month_totals", tables_dir, ("wallet_events",))
-    return streams.wallet_month_totals(spark, _path(tables_dir, "wallet_events"), pubs, out)
+    return streams.wallet_month_totals(spark, _path(tables_dir, "wallet_events"), pubs, out, max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_payment_month_totals(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+def stream_payment_month_totals(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Monthly unit payment totals kept current from the payment stream."""
     out = folder or _stream_folder(spark, "stream_payment_month_totals", tables_dir, ("payments",))
-    return streams.payment_month_totals(spark, _path(tables_dir, "payments"), out)
+    return streams.payment_month_totals(spark, _path(tables_dir, "payments"), out, max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_live_month_totals(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+def stream_live_month_totals(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The idv unit's monthly measures kept current from four fact streams."""
     pubs = _read(spark, tables_dir, ("publishers",)).publishers
     out = folder or _stream_folder(spark, "stream_live_month_totals", tables_dir, FACT_TABLES)
     paths = {t: _path(tables_dir, t) for t in FACT_TABLES}
-    return streams.live_month_totals(spark, paths, pubs, out)
+    return streams.live_month_totals(spark, paths, pubs, out, max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_event_dedup(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -731,9 +737,35 @@ def stream_event_dedup(spark: SparkSession, tables_dir: str, folder: str | None
     return streams.event_dedup(spark, _path(tables_dir, "wallet_events"), out)
 
 
-def stream_daily_publisher_redeem(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+def stream_daily_publisher_redeem(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Daily redemption count and amount per publisher from the event stream."""
     out = folder or _stream_folder(spark, "stream_daily_publisher_redeem", tables_dir, ("wallet_events",))
-    return streams.daily_publisher_redeem(spark, _path(tables_dir, "wallet_events"), out)
+    return streams.daily_publisher_redeem(spark, _path(tables_dir, "wallet_events"), out, max_files_per_trigger=max_files_per_trigger)
+
+
+
+
+def stream_overdue_vouchers(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Paid purchases without a voucher after 24 hours, kept current from three fact streams."""
+    out = folder or _stream_folder(spark, "stream_overdue_vouchers", tables_dir, CHAIN)
+    return overdue.overdue_vouchers(spark, {t: _path(tables_dir, t) for t in CHAIN}, out)
 
 
+def stream_results_compaction(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring four stream jobs up to date, fold their batches into bases and sum up the results."""
+    files = {"max_files_per_trigger": max_files_per_trigger}
+    run = {
+        "stream_wallet_month_totals": (stream_wallet_month_totals, ("wallet_events",)),
+        "stream_payment_month_totals": (stream_payment_month_totals, ("payments",)),
+        "stream_live_month_totals": (stream_live_month_totals, FACT_TABLES),
+        "stream_daily_publisher_redeem": (stream_daily_publisher_redeem, ("wallet_events",)),
+    }
+    results = {}
+    for name, (job, tables) in run.items():
+        folder = _stream_folder(spark, f"{name}_folded", tables_dir, tables)
+        job(spark, tables_dir, folder, **files)
+        compaction.fold_results(spark, name, folder)
+        results[name] = job(spark, tables_dir, folder, **files)
+    return compaction.results_summary(results)

@@ -47,7 +47,7 @@ def months_measures(tables: Tables, months: list[date], unit: str = RAW_UNIT) ->
 
 
 def write_backfill(
-    tables: Tables, folder: str, unit: str = RAW_UNIT, inputs: str = "", months_at_once: int = 12
+    tables: Tables, folder: str, unit: str = RAW_UNIT, inputs: str = "", months_at_once: int = 24
 ) -> DataFrame:
     """Write :func:`history_backfill` as a new run partitioned by month and return it.
 

@@ -22,14 +22,14 @@ from tallyhouse.functions.expressions import accepted, is_redemption, merchant_m
 from tallyhouse.operators import reconcile, wallet
 from tallyhouse.plans.reports import merge_by_month
 from tallyhouse.schemas import MEASURES, MERCHANT_TOKEN, RAW_UNIT
-from tallyhouse.sources.store import read_batches, write_batch
-from tallyhouse.streaming.sinks import batch_writer, latest_per_key
+from tallyhouse.sources.store import fold_batches, read_batches, write_batch
+from tallyhouse.streaming.sinks import FOLD_EVERY, batch_writer, fold_updates, latest_per_key
 from tallyhouse.streaming.sources import fact_stream
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _start(stream_writer, folder: str, trigger_once: bool) -> StreamingQuery:
+def start_stream(stream_writer, folder: str, trigger_once: bool) -> StreamingQuery:
     w = stream_writer.option("checkpointLocation", f"{folder}/_checkpoint")
     w = w.trigger(availableNow=True) if trigger_once else w.trigger(processingTime="30 seconds")
     q = w.start()
@@ -38,7 +38,7 @@ def _start(stream_writer, folder: str, trigger_once: bool) -> StreamingQuery:
     return q
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
+def use_rocksdb(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB on local disk instead of executor memory."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
@@ -57,7 +57,7 @@ def wallet_month_totals(
     its listing count, so a publisher listed twice still doubles its events, as
     the batch reports do. The planner broadcasts that table when it is small.
     """
-    _use_rocksdb(spark)
+    use_rocksdb(spark)
     events = fact_stream(spark, events_path, "wallet_events", max_files_per_trigger)
     listed = publishers.groupBy("id").agg(F.count(F.lit(1)).alias("listed"))
     ev = events.where(accepted("accepted")).join(listed, events.publisher_id == listed.id, "inner")
@@ -71,7 +71,7 @@ def wallet_month_totals(
         F.sum(F.when(r, F.lit(0)).otherwise(amount)).alias("rev_spend"),
     )
     updates = f"{folder}/updates"
-    _start(agg.writeStream.outputMode("update").foreachBatch(batch_writer(updates)), folder, trigger_once)
+    start_stream(agg.writeStream.outputMode("update").foreachBatch(batch_writer(updates, ["month"])), folder, trigger_once)
     values = ["trx_redeem", "rev_redeem", "trx_spend", "rev_spend"]
     return latest_per_key(
         spark, updates, ["month"], values, "month date, trx_redeem bigint, rev_redeem bigint, trx_spend bigint, rev_spend bigint"
@@ -87,14 +87,14 @@ def payment_month_totals(
     token: str = MERCHANT_TOKEN,
 ) -> DataFrame:
     """Running monthly count and amount of accepted payments of the unit's merchants."""
-    _use_rocksdb(spark)
+    use_rocksdb(spark)
     pay = fact_stream(spark, payments_path, "payments", max_files_per_trigger)
     eligible = pay.where(accepted("accepted") & merchant_matches("merchant", token))
     agg = eligible.groupBy(utc_month(pay, "updated_at").alias("month")).agg(
         F.count("trx_id").alias("trx_purchase"), F.sum("amount").alias("purchase")
     )
     updates = f"{folder}/updates"
-    _start(agg.writeStream.outputMode("update").foreachBatch(batch_writer(updates)), folder, trigger_once)
+    start_stream(agg.writeStream.outputMode("update").foreachBatch(batch_writer(updates, ["month"])), folder, trigger_once)
     return latest_per_key(
         spark, updates, ["month"], ["trx_purchase", "purchase"], "month date, trx_purchase bigint, purchase bigint"
     )
@@ -108,7 +108,7 @@ def daily_publisher_redeem(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Daily redemption count and amount per publisher, in one-day UTC event-time windows."""
-    _use_rocksdb(spark)
+    use_rocksdb(spark)
     events = fact_stream(spark, events_path, "wallet_events", max_files_per_trigger)
     kept = events.where(accepted("accepted") & is_redemption("product") & F.col("publisher_id").isNotNull())
     agg = kept.groupBy("publisher_id", F.window("updated_at", "1 day").alias("w")).agg(
@@ -122,7 +122,7 @@ def daily_publisher_redeem(
         "amount",
     )
     updates = f"{folder}/updates"
-    _start(out.writeStream.outputMode("update").foreachBatch(batch_writer(updates)), folder, trigger_once)
+    start_stream(out.writeStream.outputMode("update").foreachBatch(batch_writer(updates, ["publisher_id", "window_start"])), folder, trigger_once)
     return latest_per_key(
         spark,
         updates,
@@ -146,11 +146,11 @@ def event_dedup(
     local disk. The Parquet file sink commits each batch once through its own
     log, so a restart never emits a row twice.
     """
-    _use_rocksdb(spark)
+    use_rocksdb(spark)
     events = fact_stream(spark, events_path, "wallet_events", max_files_per_trigger)
     distinct = events.dropDuplicates(list(events.columns))
     out = f"{folder}/events"
-    _start(distinct.writeStream.outputMode("append").format("parquet").option("path", out), folder, trigger_once)
+    start_stream(distinct.writeStream.outputMode("append").format("parquet").option("path", out), folder, trigger_once)
     if not _exists(spark, f"{out}/_spark_metadata"):
         # A continuous query that has not committed its first batch yet.
         return spark.createDataFrame([], events.schema)
@@ -176,13 +176,15 @@ FACT_STREAM_COLUMNS: dict[str, str] = {
 }
 
 
-def _tagged(df: DataFrame, source: str) -> DataFrame:
+def tagged(df: DataFrame, source: str) -> DataFrame:
     cols = [
         (F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in FACT_STREAM_COLUMNS.items()
     ]
     return df.select(F.lit(source).alias("source"), *cols)
 
 
+UPDATE_SCHEMA = "type string, month date, " + ", ".join(f"{m} bigint" for m in MEASURES)
+
 # Per-key aggregates each micro-batch stores, with the schema of an empty table.
 _SILVER_SCHEMAS: dict[str, str] = {
     "payments": "month date, trx_id bigint, payment_rows bigint, amount_sum bigint",
@@ -192,6 +194,20 @@ _SILVER_SCHEMAS: dict[str, str] = {
 }
 
 
+def fold_silver(spark: SparkSession, folder: str) -> None:
+    """Fold the per-key aggregates and the update log of :func:`live_month_totals` into bases."""
+    for table, schema in _SILVER_SCHEMAS.items():
+        columns = [c.split()[0] for c in schema.split(", ")]
+        sums = columns[-2:] if table != "voucher_links" else columns[-1:]
+        keys = [c for c in columns if c not in sums]
+
+        def added(rows: DataFrame, keys=keys, sums=sums) -> DataFrame:
+            return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]).repartition("month")
+
+        fold_batches(spark, f"{folder}/silver/{table}", added, ["month"])
+    fold_updates(spark, f"{folder}/updates", ["month"])
+
+
 def _batch_aggregates(keyed: DataFrame, token: str) -> dict[str, DataFrame]:
     """One micro-batch's rows collapsed to the per-key aggregates the live month needs."""
 
@@ -250,6 +266,8 @@ def _silver_writer(spark: SparkSession, folder: str, publishers: DataFrame, unit
         wallet_rows = wallet.totals_from_groups(parts["wallet_events"], publishers, F.col("month"))
         rows = merge_by_month(purchases, wallet_rows).select(F.lit(unit).alias("type"), "month", *MEASURES)
         write_batch(rows, updates, batch_id)
+        if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+            fold_silver(spark, folder)
 
     return run
 
@@ -276,26 +294,14 @@ def live_month_totals(
     rows were batched or ordered.
     """
     streams = [
-        _tagged(fact_stream(spark, paths[t], t, max_files_per_trigger), t)
+        tagged(fact_stream(spark, paths[t], t, max_files_per_trigger), t)
         for t in ("payments", "voucher_links", "vouchers", "wallet_events")
     ]
     union = streams[0]
     for s in streams[1:]:
         union = union.unionByName(s)
     writer = union.writeStream.foreachBatch(_silver_writer(spark, folder, publishers, unit, token))
-    _start(writer, folder, trigger_once)
-    values = [
-        "type",
-        "total_trx",
-        "purchase",
-        "idv_voucher",
-        "rev_redeem",
-        "rev_spend",
-        "trx_purchase",
-        "trx_voucher",
-        "trx_redeem",
-        "trx_spend",
-    ]
-    schema = "month date, type string, " + ", ".join(f"{v} bigint" for v in values[1:])
-    out = latest_per_key(spark, f"{folder}/updates", ["month"], values, schema)
-    return out.select("type", "month", *values[1:])
+    start_stream(writer, folder, trigger_once)
+    values = ["type", *MEASURES]
+    out = latest_per_key(spark, f"{folder}/updates", ["month"], values, UPDATE_SCHEMA)
+    return out.select("type", "month", *MEASURES)

@@ -11,12 +11,16 @@ of that length.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,8 +32,37 @@ END_OF_TEXT = 0
 SEARCH_NODES = 2000  # of one completion; the best filling found so far then stands
 
 
+# A word of lower-case letters, and punctuation that may follow it.
+PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,;:!?#$%&*)]*)")
+WORD_END = "</w>"
+
+
+def merge_table(tokenizer_path: str) -> dict[bytes, int] | None:
+    """Ids of the tokenizer's byte sequences, where byte 255 closes a word; None if ids don't say which merge comes first.
+
+    Tokenizer files write the bytes that aren't printable as letters from U+0100 on.
+    """
+    with open(tokenizer_path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    if model.get("end_of_word_suffix") != WORD_END:
+        return None
+    vocabulary = model["vocab"]
+    merged = [vocabulary["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
+    if merged != sorted(merged):
+        return None
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    letters = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - printable))}
+    known = {t: i for t, i in vocabulary.items() if i <= merged[-1]}
+    return {bytes(letters[c] for c in t.removesuffix(WORD_END)) + b"\xff" * t.endswith(WORD_END): i for t, i in known.items()}
+
+
 class WordTokens(dict):
-    """Token ids, as little-endian 32-bit integers, of pieces of text between ASCII white space."""
+    """Token ids, as little-endian 32-bit integers, of pieces of text between ASCII white space.
+
+    Most words are letters with punctuation behind them. For these the tokenizer's merges are
+    applied directly; its normalisation, which changes nothing else there than upper case,
+    takes most of its time. Frequent words come early, so a full table takes no further ones.
+    """
 
     def __init__(self, tokenizer_path: str, limit: int = 300_000):
         from tokenizers import Tokenizer
@@ -37,16 +70,27 @@ class WordTokens(dict):
         super().__init__()
         self.limit = limit
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
+        self.ends: dict[str, list[int]] = {"": []}  # ids of punctuation
+        table = merge_table(tokenizer_path)
+        self.merges = tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=table, special_tokens={}) if table else None
+        if table and self.plain("größe", "") + self.plain("tokens", ".") != self.by_tokenizer("größe tokens."):
+            self.merges = None
+
+    def by_tokenizer(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def plain(self, letters: str, end: str) -> list[int]:
+        if end not in self.ends:
+            self.ends[end] = self.by_tokenizer(end)
+        return self.merges._encode_single_piece(letters.encode() + b"\xff") + self.ends[end]
 
-    def learn(self, words: set[bytes]) -> None:
-        new = [w for w in words if w not in self]
-        if len(self) + len(new) > self.limit:
-            self.clear()
-            new = list(words)
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, tokens in zip(new, found):
-            self[word] = np.array(tokens.ids, "<u4").tobytes()
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        parts = self.merges and PLAIN_WORD.fullmatch(text.lower())
+        ids = array("I", self.plain(*parts.groups()) if parts else self.by_tokenizer(text)).tobytes()
+        if len(self) < self.limit:
+            self[word] = ids
+        return ids
 
 
 _tokens: dict[str, WordTokens] = {}  # kept by a Python worker from task to task
@@ -64,7 +108,6 @@ def _pieces(tokenizer_path: str, capacity: int, keep_ids: bool):
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 texts = [(t or b"").split() for t in part.column(1).to_pylist()]
-                known.learn(set().union(*texts))
                 rows = []
                 for doc, words in zip(part.column(0).to_pylist(), texts):
                     ids = b"".join(map(known.__getitem__, words)) + END_OF_TEXT.to_bytes(4, "little")

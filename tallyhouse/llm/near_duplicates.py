@@ -10,11 +10,11 @@
 4. A bucket gives each member one link, to the bucket's hub, never all pairs. The link
    is confirmed on the full shingle sets, and confirmed links are joined to components.
 5. A text that isn't similar to the hub may still be similar to another member. Buckets
-   that hold several components therefore get two new hubs in each further pass. A bucket
-   is done when it is one component or when every member has been a hub.
-6. When a pass confirms no link, the texts of the buckets left are settled by an exact
-   join on their rarest shingles. Two similar texts always share one of them, while a
-   passage that many texts have in common isn't among them.
+   that hold several components therefore get two further hubs. A bucket is done when it is
+   one component or when every member has been a hub.
+6. The texts of the buckets left are settled by an exact join on their rarest shingles. Two
+   similar texts always share one of them, while a passage that many texts have in common
+   isn't among them. It asks for far fewer comparisons than more hubs would.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ _SHIFT = np.uint64(64 - (BINS - 1).bit_length())
 _BINS = np.arange(BINS, dtype=np.uint64)
 _PROBES = np.random.default_rng(7).integers(0, BINS, (4096, BINS))
 _SALTS = mixed(np.arange(1, BANDS + 1, dtype=np.uint64))
-HUBS = 2  # new hubs of a bucket in each pass
+HUBS = 2  # further hubs of a bucket that holds several components
 SLOTS = 2**20  # counters that tell rare shingles from common ones
 _ORDERS = 2**52
 _FACTORS = mixed(np.arange(101, 101 + ROWS, dtype=np.uint64)) | np.uint64(1)
@@ -260,11 +260,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     labels = copies.select(F.col("a").alias("id"), F.col("b").alias("component"))
     found = stored(_confirm(links, texts, shingle_words, percent), "confirmed_links")
 
-    done = 0
     order = F.pmod(F.xxhash64("doc_id", "bucket"), F.lit(_ORDERS))
-    while True:
-        new = not found.isEmpty()
-        if new:
+    for done in (0, HUBS):
+        if not found.isEmpty():
             labels = _relabelled(labels, found)
         now = labels.select(F.col("id").alias("doc_id"), F.col("component").alias("now"))
         placed = members.where(F.col("n") > done).join(now, "doc_id", "left")
@@ -273,7 +271,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         members = stored(placed.join(mixed_ones.where("low <> high").select("bucket"), "bucket"), "buckets")
         if members.isEmpty():
             break
-        if not new and done:
+        if done:
             links = _all_possible(members, texts, shingle_words, percent).join(tried, ["a", "b"], "left_anti")
             found = stored(_confirm(stored(links, "possible_links"), texts, shingle_words, percent), "confirmed_links")
             if not found.isEmpty():
@@ -281,14 +279,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             break
         ordered = members.withColumn("order", order)
         place = F.col("order") / _ORDERS * F.col("n")  # below n, so each member is a hub in one pass
-        hubs = ordered.where((place >= done) & (place < done + HUBS)).select("bucket", hub.alias("hub"), F.col("order").alias("hub_order"))
+        hubs = ordered.where(place < HUBS).select("bucket", hub.alias("hub"), F.col("order").alias("hub_order"))
         later = (F.col("hub_order") < F.col("order")) | ((F.col("hub_order") == F.col("order")) & (F.col("b") < F.col("a")))
         links = _possible(ordered, hubs.select("bucket", "hub.*", "hub_order"), percent).where(later)
         links = links.select("a", "b", "component", "hub_component").distinct().join(tried, ["a", "b"], "left_anti")
         links = stored(links, "possible_links")
         tried = tried.union(links.select("a", "b"))
         found = stored(_confirm(links, texts, shingle_words, percent), "confirmed_links")
-        done += HUBS
 
     component = F.coalesce("component", "doc_id")
     return (

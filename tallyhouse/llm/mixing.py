@@ -50,15 +50,15 @@ def copies_of(mean: float, draw: Column) -> Column:
     return F.size(F.filter(steps, lambda step: step < draw))
 
 
-def mix_sources(docs: DataFrame, weights: Mapping[str, float], seed: int = 1) -> DataFrame:
-    """``docs`` repeated so that ``source`` shares meet ``weights``, in random order, with ``copy`` (from 0).
+def mix_sources(docs: DataFrame, weights: Mapping[str, float], seed: int = 1, copy: str = "copy") -> DataFrame:
+    """``docs`` repeated so that ``source`` shares meet ``weights``, in random order, numbered from 0 in column ``copy``.
 
     A row without a source, or with one that isn't listed, belongs to the others. A row
     with a NULL id or text is drawn like any other; rows that repeat an id get the same
-    number of copies. An input column named ``copy`` is replaced. An empty table gives an
+    number of copies. An input column of the name ``copy`` is replaced. An empty table gives an
     empty result.
     """
-    rows = docs.drop("copy")
+    rows = docs.drop(copy)
     rates = repetition_rates(rows, weights)
     draw = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(DRAWS)) + 0.5) / DRAWS
     number = copies_of(rates.get(None, 1.0), draw)
@@ -66,6 +66,6 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float], seed: int = 1) ->
         if source is not None:
             number = F.when(F.col("source") == source, copies_of(rate, draw)).otherwise(number)
     counted = rows.withColumn("_copies", number).where("_copies > 0")
-    repeated = counted.withColumn("copy", F.explode(F.expr("sequence(0, _copies - 1)"))).drop("_copies")
-    place = F.xxhash64("doc_id", "copy", F.lit(seed + 1))
+    repeated = counted.withColumn(copy, F.explode(F.expr("sequence(0, _copies - 1)"))).drop("_copies")
+    place = F.xxhash64("doc_id", copy, F.lit(seed + 1))
     return repeated.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place")

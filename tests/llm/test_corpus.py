@@ -102,6 +102,14 @@ def test_exact_duplicates_keep_the_largest_id(docs, rows):
     assert exact_duplicates.drop_exact_duplicates(docs).count() == len(groups)
 
 
+def test_repeated_rows_leave_one_copy_with_its_own_columns(spark):
+    rows = [(1, "a text", "x", 7), (1, "a text", "x", 7), (None, "other", "y", 8), (None, "other", "y", 8), (2, "third", "z", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string, group_size long")
+    kept = exact_duplicates.drop_exact_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(set(rows), key=repr)
+
+
 def best_fit_sequences(lengths: list[int], capacity: int) -> int:
     """How many sequences plain best-fit decreasing needs, which bin completion must not exceed."""
     room: list[int] = []
@@ -120,7 +128,6 @@ def test_packing_is_an_exact_round_trip(docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     got = packing.pack_documents(docs, path, capacity=256, keep_ids=True).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     pieces: dict = {}
     for r in sorted(got, key=lambda r: (r.doc_id is None, r.doc_id or 0, r.piece)):
         assert r.start == len(pieces.setdefault(r.doc_id, [])) and len(r.ids) == r.length
@@ -134,6 +141,20 @@ def test_packing_is_an_exact_round_trip(docs, rows):
     assert max(ends.values()) <= 256 and len(ends) <= best_fit_sequences([r.length for r in got], 256)
 
 
+def test_words_have_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, rng = Tokenizer.from_file(path), random.Random(2)
+    letters = "aeinrstAEß" + "éüñçÉÜ" + "\u0301" + "中ıŉ" + "019" + ".,;:!?#$%&*)" + "'-<|_" + "…"
+    words = {"".join(rng.choices(letters[: rng.choice([10, 16, 28, 40])], k=rng.randrange(1, 12))) for _ in range(20_000)}
+    words |= {"it's", "don't.", "x<|endoftext|>y", "<|ENDOFTEXT|>", "(word)", "Word...", "ÿ", "ß,", "\u212a", "\u212b", "İ"}
+    known = packing.WordTokens(path)
+    assert known.merges is not None
+    for word in words:
+        assert np.frombuffer(known[word.encode()], "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
+
+
 def test_mixing_meets_its_weights(spark):
     docs = spark.range(20_000).selectExpr("id doc_id", "'some text' text", "if(id % 3 = 0, 'big', concat('s', id % 5)) source")
     got = {r.source: r["count"] for r in mixing.mix_sources(docs, {"big": 0.1}).groupBy("source").count().collect()}

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Stages run in order. Each reads what its predecessor kept, and its result is stored before
-the next one starts, so a run that stops can go on from the last stored stage.
+the next one starts. A run that was stopped goes on after its last stored stage, as long as
+the documents are still in the same files.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from tallyhouse.llm.jobs import SOURCE_WEIGHTS, read, tokenizer_path
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.packing import pack_documents
-from tallyhouse.llm.tables import stored
 from tallyhouse.llm.toxicity import drop_toxic
+from tallyhouse.sources.store import committed_runs, inputs_key, job_folder, read_latest, write_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources meet their target weights."""
-    return mix_sources(docs, SOURCE_WEIGHTS).select(*docs.columns)
+    return mix_sources(docs, SOURCE_WEIGHTS, copy="_copy_number").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +52,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents and return the last one's result."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents and return the last one's result.
+
+    Results are stored under ``folder``, by default one in the session's shared folder.
+    """
     docs = read(spark, sf_dir, "documents")
+    files = inputs_key("\n".join([sf_dir, *sorted(docs.inputFiles())]))
+    folder = f"{folder or job_folder(spark, 'corpus_pipeline', sf_dir)}/{files}"
+    finished = len(committed_runs(spark, f"{folder}/run_*/{STAGES[-1][0]}"))  # a finished run isn't continued
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"pipeline_{name}")
+        path = f"{folder}/run_{finished}/{name}"
+        done = read_latest(spark, path)
+        docs = write_table(stage(spark, docs, sf_dir), path) if done is None else done
     return docs

@@ -1,84 +1,147 @@
 """Language-model scores from Brown class-based n-grams.
 
 The probability of a word is that of its class after the previous word's class, times the
-word's share of its class. Word counts come from the whole training part of the corpus.
-Classes come from exchange clustering: the most frequent words, and groups of the other
-words by their ending, move one at a time to the class that makes the corpus likeliest,
-judged by how often each follows each other.
-
-The counts of the most frequent words travel with the scoring tasks. All other words of a
-document are looked up in the stored counts by a join, so no count is left out and the
-vocabulary can grow with the corpus.
+word's share of its class. Counts and classes cover every word of the training part of the
+corpus.
+
+Classes come from exchange clustering in two steps. First the most frequent words, and
+groups of the others by their ending, move one at a time to the class that makes the corpus
+likeliest. This names the classes that stand around a word. Then every word of the
+vocabulary moves, all of them in parallel, to the class whose neighbours are most like its
+own; the classes' neighbours are counted again between these sweeps. Only a word that
+training never saw takes its class from its ending.
+
+Texts are split into words once and stored as 64-bit keys. The most frequent words travel
+with the scoring tasks, and all others are looked up by a join, so the vocabulary can grow
+with the corpus.
 """
 
 from __future__ import annotations
 
-import math
 import zlib
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.samples import fold
 from tallyhouse.llm.tables import stored
 from tallyhouse.llm.words import lower_words
 
-CLASSES = 32
-OWN_UNITS = 383  # frequent words that are clustered on their own
-ENDINGS = 128  # groups of all other words
-UNITS = 1 + OWN_UNITS + ENDINGS  # unit 0 is the end of a text, which also stands before its first word
-FREQUENT_WORDS = 100_000  # of at most LONGEST bytes; their counts are sent to every task
-LONGEST = 64
-FLUSH = 400_000
+CLASSES = 32  # class 0 holds the end of a text alone, which also stands before its first word
+CODES = 2 * CLASSES  # what stands beside a word: the next word's class, or CLASSES + the previous one's
+OWN_UNITS = 383  # frequent words that the first step clusters on their own
+ENDINGS = 128  # its groups of all other words
+UNITS = 1 + OWN_UNITS + ENDINGS
+SWEEPS = 2  # of the second step, over the whole vocabulary
+FREQUENT_WORDS = 100_000  # words that are sent to every task
+REMEMBERED = 300_000
+END = -1  # the key of the end of a text
 EXTRA = 0.5  # added to every count
+NO_CLASS = 255
 
+Batches = Iterator[pa.RecordBatch]
 
-def ending_unit(word: bytes) -> int:
-    return 1 + OWN_UNITS + zlib.crc32(word[-2:]) % ENDINGS
 
+def word_key(word: bytes) -> int:
+    """56 bits of a word's hash, followed by the group of its last two bytes."""
+    return xxhash.xxh3_64_intdigest(word) >> 8 << 7 | zlib.crc32(word[-2:]) % ENDINGS
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter = Counter()
 
-    def flushed() -> pa.RecordBatch:
-        rows = pa.RecordBatch.from_arrays(
-            [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"]
+class WordKeys(dict):
+    """Keys of words, remembered up to a number of words."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        key = self[word] = word_key(word)
+        return key
+
+
+def packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """One binary value for each run of ``values``; ``starts`` has the runs' starts and the last end."""
+    offsets = (starts * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def unpacked(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all rows in one array, and where each row starts, with the last end."""
+    size = np.dtype(dtype).itemsize
+    if not len(column):
+        return np.empty(0, dtype), np.zeros(1, np.int64)
+    _, offsets, data = column.buffers()
+    starts = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+    values = np.frombuffer(data, np.uint8, starts[-1] - starts[0], starts[0]).view(dtype)
+    return values, (starts - starts[0]) // size
+
+
+def _texts_as_keys(batches: Batches) -> Batches:
+    row, keys = TaskContext.get().partitionId() << 40, WordKeys()
+    for batch in batches:
+        texts = []
+        for text in batch.column("text"):
+            words = lower_words(text.as_py())
+            texts.append(np.fromiter(chain(map(keys.__getitem__, words), (END,)), np.int64, len(words) + 1))
+        starts = np.cumsum([0, *map(len, texts)])
+        rows = pa.array(np.arange(row, row + len(texts)))
+        row += len(texts)
+        words = packed(np.concatenate(texts) if texts else np.empty(0, np.int64), starts)
+        yield pa.RecordBatch.from_arrays(
+            [rows, batch.column("doc_id"), batch.column("learned"), words], ["row", "doc_id", "learned", "words"]
         )
-        counts.clear()
-        return rows
 
+
+def _key_counts(batches: Batches) -> Batches:
     for batch in batches:
-        for text in batch.column(0):
-            counts.update(lower_words(text.as_py()))
-            if len(counts) >= FLUSH:
-                yield flushed()
-    yield flushed()
+        keys, counts = np.unique(unpacked(batch.column("words"), np.int64)[0], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
+
+
+def places_of(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key is among the sorted keys ``known``, and whether it is there at all."""
+    if not len(known):
+        return np.zeros(len(keys), int), np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return at, known[at] == keys
+
 
+def units_of(keys: np.ndarray, own: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The unit of each key: its own one, or that of its ending; 0 for the end of a text."""
+    at, found = places_of(keys, own[0])
+    units = 1 + OWN_UNITS + keys % ENDINGS
+    units[found] = own[1][at[found]]
+    units[keys == END] = 0
+    return units
 
-def _unit_pairs(units):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = units.value
-        pairs = np.zeros(UNITS * UNITS, np.int64)
+
+def _follow_counts(column: str, dtype: type, kinds: int, kind_of: Callable[[np.ndarray], np.ndarray]):
+    """How often each kind of word follows each other, as ``before * kinds + after``."""
+
+    def run(batches: Batches) -> Batches:
+        pairs = np.zeros(kinds * kinds, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                words = lower_words(text.as_py())
-                own = [0, *(known.get(w) or ending_unit(w) for w in words), 0]
-                codes = np.array(own[:-1]) * UNITS + own[1:]
-                if len(codes) > UNITS:
-                    pairs += np.bincount(codes, minlength=len(pairs))
-                else:
-                    np.add.at(pairs, codes, 1)
+            found = kind_of(unpacked(batch.column(column), dtype)[0]).astype(np.int64)
+            if len(found):
+                pairs += np.bincount(np.concatenate(([0], found[:-1])) * kinds + found, minlength=len(pairs))
         seen = np.flatnonzero(pairs)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], ["pair", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], ["cell", "n"])
 
     return run
 
 
+def summed(cells: DataFrame, rows: int, columns: int) -> np.ndarray:
+    """The matrix whose cells, numbered by row, are added up in ``cell, n``; it bounds what is gathered."""
+    total = np.zeros(rows * columns)
+    for r in cells.groupBy("cell").agg(F.sum("n").alias("n")).toLocalIterator():
+        total[r["cell"]] = r["n"]
+    return total.reshape(rows, columns)
+
+
 def _n_log_n(values: np.ndarray) -> np.ndarray:
     return values * np.log(np.maximum(values, 1))
 
@@ -129,46 +192,172 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 8)
     return found
 
 
-def _scored(model):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, units, logs, classes, follow, share, end_known = model.value
-        task, row = TaskContext.get().partitionId() << 40, 0
+def _neighbours(model):
+    """How often each class stands before and after each word."""
+
+    def run(batches: Batches) -> Batches:
+        own, classes = model.value
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = lower_words(text.as_py())
-                at = np.fromiter((places.get(w, -1) for w in words), np.int64, len(words))
-                rare = [words[i] for i in np.flatnonzero(at < 0)]
-                own = units[at]
-                own[at < 0] = [ending_unit(w) for w in rare]
-                steps = classes[np.concatenate(([0], own, [0]))]
-                fixed = follow[steps[:-1], steps[1:]].sum() - share[steps[1:-1]].sum()
-                known = logs[at[at >= 0]]
-                counted = float(known.sum())
-                rows.append((task + row, doc, len(words) + 1, len(known) + end_known, counted, float(fixed), rare))
-                row += 1
-            types = [pa.int64()] * 4 + [pa.float64()] * 2 + [pa.list_(pa.binary())]
-            names = ["row", "doc_id", "n_tokens", "n_known", "counted", "fixed", "rare"]
-            columns = list(zip(*rows)) or [[]] * len(types)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+            keys, _ = unpacked(batch.column("words"), np.int64)
+            around = classes[units_of(keys, own)]
+            words, place = np.unique(keys, return_inverse=True)
+            after = place * CODES + np.concatenate((around[1:], [0]))[: len(keys)]
+            before = place * CODES + CLASSES + np.concatenate(([0], around[:-1]))[: len(keys)]
+            cells, counts = np.unique(np.concatenate((after, before)), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words[cells // CODES]), pa.array(cells % CODES), pa.array(counts)], ["key", "code", "n"]
+            )
 
     return run
 
 
-def frequent_words(counts: DataFrame, most: int) -> list[Row]:
-    """At most ``most`` words (``word``, ``n``), most frequent first, without splitting words of one count.
+def log_chances(beside: np.ndarray) -> np.ndarray:
+    """For each code and class, the logarithm of how likely the class has that neighbour."""
+    sides = [side + EXTRA for side in np.hsplit(beside, 2)]
+    return np.hstack([np.log(side / side.sum(axis=1, keepdims=True)) for side in sides]).T
+
+
+def _moved(fits, count: bool):
+    """Move each word to the class that its neighbours fit best; then count those by class, or return the words."""
+
+    def run(batches: Batches) -> Batches:
+        beside = np.zeros(CLASSES * CODES, np.int64)
+        for batch in batches:
+            column = batch.column("beside")
+            if not len(column):
+                continue
+            values = column.flatten().to_numpy()
+            lengths = np.diff(column.offsets.to_numpy())
+            starts = np.cumsum(lengths) - lengths
+            n, code = values // CODES, values % CODES
+            best = 1 + np.add.reduceat(n[:, None] * fits.value[code, 1:], starts).argmax(axis=1)
+            best[batch.column("key").to_numpy() == END] = 0
+            if count:
+                np.add.at(beside, np.repeat(best, lengths) * CODES + code, n)
+            else:
+                total = np.add.reduceat(np.where(code < CLASSES, n, 0), starts)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("key"), pa.array(total), pa.array(best, pa.int32())], ["key", "n", "class"]
+                )
+        if count:
+            seen = np.flatnonzero(beside)
+            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(beside[seen])], ["cell", "n"])
+
+    return run
+
+
+def frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` of the most frequent words, without splitting words of one count, and the end of a text.
 
     The count from which words belong to them comes from how many words have each count,
     so no task and no driver sorts the vocabulary.
     """
-    short = counts.where(F.length("word") <= LONGEST)
     words, least = 0, 0
-    for r in short.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator():
+    for r in counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator():
         words += r["words"]
         if words > most:
             least = r["n"]
             break
-    return sorted(short.where(F.col("n") > least).collect(), key=lambda r: (-r["n"], r["word"]))
+    return counts.where((F.col("n") > least) | (F.col("key") == END))
+
+
+def word_classes(texts: DataFrame, sweeps: int = SWEEPS) -> tuple[DataFrame, np.ndarray]:
+    """``key, n, class`` for every word of ``texts``, and the class of an unseen word by its ending."""
+    context = texts.sparkSession.sparkContext
+    counts = stored(
+        texts.select("words").mapInArrow(_key_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")),
+        "word_counts",
+    )
+    top = sorted(r["key"] for r in frequent_words(counts, OWN_UNITS).collect() if r["key"] != END)
+    own = np.array(top, np.int64), 1 + np.arange(len(top))
+    unit_follows = _follow_counts("words", np.int64, UNITS, lambda keys: units_of(keys, own))
+    pairs = summed(texts.select("words").mapInArrow(unit_follows, "cell long, n long"), UNITS, UNITS)
+    classes = exchange_classes(pairs)
+
+    neighbours = texts.select("words").mapInArrow(_neighbours(context.broadcast((own, classes))), "key long, code long, n long")
+    beside_words = stored(
+        neighbours.groupBy("key", "code").agg(F.sum("n").alias("n"))
+        .groupBy("key").agg(F.collect_list(F.col("n") * CODES + F.col("code")).alias("beside")),
+        "word_neighbours",
+    )
+    member = np.eye(CLASSES)[classes]
+    between = member.T @ pairs @ member
+    fits = log_chances(np.hstack((between, between.T)))
+    for _ in range(sweeps - 1):
+        counted = beside_words.mapInArrow(_moved(context.broadcast(fits), True), "cell long, n long")
+        fits = log_chances(summed(counted, CLASSES, CODES))
+    words = beside_words.mapInArrow(_moved(context.broadcast(fits), False), "key long, n long, class int")
+    return stored(words, "word_classes"), classes[1 + OWN_UNITS :]
+
+
+def _known_words(frequent):
+    """What the frequent words of each text add, and the texts' classes with gaps for all other words."""
+
+    def run(batches: Batches) -> Batches:
+        known, logs, classes = frequent.value
+        for batch in batches:
+            keys, starts = unpacked(batch.column("words"), np.int64)
+            if not len(keys):
+                continue
+            at, found = places_of(keys, known)
+            counted, steps = np.zeros(len(keys)), np.full(len(keys), NO_CLASS, np.uint8)
+            counted[found], steps[found] = logs[at[found]], classes[at[found]]
+            sums = [np.diff(starts), np.add.reduceat(found.astype(np.int64), starts[:-1]), np.add.reduceat(counted, starts[:-1])]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("row", "doc_id", "learned")), *map(pa.array, sums), packed(steps, starts)],
+                ["row", "doc_id", "learned", "n_tokens", "n_known", "counted", "steps"],
+            )
+
+    return run
+
+
+def _other_words(frequent):
+    """The words that aren't frequent, each with its text and its place there."""
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            keys, starts = unpacked(batch.column("words"), np.int64)
+            at = np.flatnonzero(~places_of(keys, frequent.value[0])[1])
+            text = np.searchsorted(starts, at, side="right") - 1
+            rows = batch.column("row").to_numpy()[text]
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(at - starts[text]), pa.array(keys[at])], ["row", "place", "key"])
+
+    return run
+
+
+def _filled(batches: Batches) -> Batches:
+    """Put the looked-up classes into the gaps of each text."""
+    for batch in batches:
+        steps, starts = unpacked(batch.column("steps"), np.uint8)
+        steps, column = steps.copy(), batch.column("others")
+        if len(column):
+            others = column.flatten().to_numpy()
+            text = np.repeat(np.arange(len(column)), np.diff(column.offsets.to_numpy()))
+            steps[starts[text] + others // CLASSES] = others % CLASSES
+        kept = ["doc_id", "learned", "n_tokens", "n_known", "counted"]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), packed(steps, starts)], [*kept, "steps"])
+
+
+def _scored(model):
+    def run(batches: Batches) -> Batches:
+        follow, share = model.value
+        for batch in batches:
+            steps, starts = unpacked(batch.column("steps"), np.uint8)
+            if len(steps):
+                logs = follow[np.concatenate(([0], steps[:-1])), steps] - share[steps]
+                sums = pa.array(np.add.reduceat(logs, starts[:-1]))
+                yield batch.drop_columns(["steps"]).append_column("by_class", sums)
+
+    return run
+
+
+def texts_as_keys(docs: DataFrame) -> DataFrame:
+    """``row, doc_id, learned, words``: a number for each row, whether to learn from it, and its words' packed keys."""
+    learned = F.coalesce(fold("doc_id", 5) != 1, F.lit(False)).alias("learned")
+    texts = docs.select("doc_id", learned, F.col("text").cast("binary").alias("text"))
+    return stored(
+        texts.mapInArrow(_texts_as_keys, "row long, doc_id long, learned boolean, words binary"), "texts_as_keys"
+    )
 
 
 def score_texts(docs: DataFrame, frequent: int = FREQUENT_WORDS) -> DataFrame:
@@ -182,64 +371,47 @@ def score_texts(docs: DataFrame, frequent: int = FREQUENT_WORDS) -> DataFrame:
     Other input columns don't matter. An empty table gives an empty result; without any
     training document every word is unknown.
     """
-    spark = docs.sparkSession
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    training = texts.where(fold("doc_id", 5) != 1)
-    found = training.select("text").mapInArrow(_word_counts, "word binary, n long")
-    counts = stored(found.groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
-    ends = training.count()
-    top = frequent_words(counts, frequent)
-    own = {bytes(r["word"]): i + 1 for i, r in enumerate(top[:OWN_UNITS])}
-
-    known_units = spark.sparkContext.broadcast(own)
-    pairs = np.zeros(UNITS * UNITS)
-    follows = training.select("text").mapInArrow(_unit_pairs(known_units), "pair long, n long")
-    for r in follows.groupBy("pair").agg(F.sum("n").alias("n")).toLocalIterator():  # at most UNITS * UNITS rows
-        pairs[r["pair"]] = r["n"]
-    pairs = pairs.reshape(UNITS, UNITS)
-    classes = exchange_classes(pairs)
-
-    # How many words, and how many different ones, each unit has.
-    ending = 1 + OWN_UNITS + F.pmod(F.crc32(F.expr("substring(word, greatest(length(word) - 1, 1), 2)")), F.lit(ENDINGS))
-    kinds = np.zeros(UNITS)
-    for r in counts.groupBy(ending.cast("int").alias("unit")).count().collect():
-        kinds[r["unit"]] = r["count"]
-    for word, unit in own.items():
-        kinds[ending_unit(word)] -= 1
-        kinds[unit] += 1
-    sizes = pairs.sum(axis=0)
-    member = np.eye(CLASSES)[classes]
-    between = member.T @ pairs @ member + EXTRA
-    follow = np.log10(between / between.sum(axis=1, keepdims=True))
-    share = np.log10(member.T @ sizes + EXTRA * (member.T @ kinds + 1))
-
-    tokens = int(sizes.sum())
-    vocabulary = int(kinds.sum()) + (ends > 0)
-    end_log = math.log10(ends + EXTRA)
-    places = {bytes(r["word"]): i for i, r in enumerate(top)}
-    units = np.array([own.get(w) or ending_unit(w) for w in places] + [0])
-    logs = np.log10(np.array([r["n"] for r in top] + [0]) + EXTRA)
-    model = spark.sparkContext.broadcast((places, units, logs, classes, follow, share, int(ends > 0)))
-
-    scored = stored(
-        texts.mapInArrow(
-            _scored(model),
-            "row long, doc_id long, n_tokens long, n_known long, counted double, fixed double, rare array<binary>",
-        ),
-        "scored_texts",
-    )
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-    looked_up = rare.groupBy("row").agg(
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + EXTRA)).alias("rare_counted"), F.count("n").alias("rare_known")
+    context = docs.sparkSession.sparkContext
+    texts = texts_as_keys(docs)
+    words, by_ending = word_classes(texts.where("learned"))
+    kinds, sizes = np.zeros(CLASSES), np.zeros(CLASSES)
+    for r in words.groupBy("class").agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).collect():
+        kinds[r["class"]], sizes[r["class"]] = r["kinds"], r["n"]
+
+    top = sorted((r["key"], r["n"], r["class"]) for r in frequent_words(words, frequent).collect())
+    keys, counts, classes = np.array(top, np.int64).reshape(-1, 3).T
+    known = context.broadcast((keys.copy(), np.log10(counts + EXTRA), classes.astype(np.uint8)))
+    of_ending = F.get(F.lit(by_ending.tolist()), F.pmod("key", F.lit(ENDINGS)).cast("int"))
+    own_class = F.when(F.col("key") == END, 0).otherwise(F.coalesce("class", of_ending))
+    others = texts.select("row", "words").mapInArrow(_other_words(known), "row long, place long, key long")
+    looked_up = others.join(words, "key", "left").groupBy("row").agg(
+        F.sum(F.log10(F.coalesce("n", F.lit(0)) + EXTRA)).alias("other_counted"),
+        F.count("n").alias("other_known"),
+        F.collect_list(F.col("place") * CLASSES + own_class).alias("others"),
     )
-    base = math.log10(tokens + EXTRA * (vocabulary + 1))
-    counted = F.col("counted") + F.coalesce("rare_counted", F.lit(0.0))
-    return scored.drop("rare").join(looked_up, "row", "left").select(
+    columns = "doc_id long, learned boolean, n_tokens long, n_known long, counted double"
+    placed = texts.mapInArrow(_known_words(known), f"row long, {columns}, steps binary").join(looked_up, "row", "left")
+    classed = stored(
+        placed.select(
+            "doc_id", "learned", "n_tokens",
+            (F.col("n_known") + F.coalesce("other_known", F.lit(0))).alias("n_known"),
+            (F.col("counted") + F.coalesce("other_counted", F.lit(0.0))).alias("counted"),
+            "steps", F.coalesce("others", F.array().cast("array<long>")).alias("others"),
+        ).mapInArrow(_filled, f"{columns}, steps binary"),
+        "texts_as_classes",
+    )
+
+    class_follows = _follow_counts("steps", np.uint8, CLASSES, lambda steps: steps)
+    follow = EXTRA + summed(classed.where("learned").select("steps").mapInArrow(class_follows, "cell long, n long"), CLASSES, CLASSES)
+    share = np.log10(sizes + EXTRA * (kinds + 1))
+    model = context.broadcast((np.log10(follow / follow.sum(axis=1, keepdims=True)), share))
+    base = float(np.log10(sizes.sum() + EXTRA * (kinds.sum() + 1)))
+    return classed.mapInArrow(_scored(model), f"{columns}, by_class double").select(
         "doc_id",
         F.coalesce(fold("doc_id", 5) == 1, F.lit(False)).alias("held_out"),
         "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (counted + end_log - F.col("n_tokens") * base).alias("base_score"),
-        (counted + F.col("fixed")).alias("score"),
+        "n_known",
+        F.lit(int(sizes.sum())).cast("long").alias("train_tokens"),
+        (F.col("counted") - F.col("n_tokens") * base).alias("base_score"),
+        (F.col("counted") + F.col("by_class")).alias("score"),
     ).withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))

@@ -204,6 +204,25 @@ def test_exchange_puts_words_that_follow_alike_together():
     assert len(set(found[1::2])) == len(set(found[2::2])) == 1 and found[1] != found[2]
 
 
+def test_rare_words_get_their_class_by_their_own_use(spark):
+    """Two kinds of words take turns; all end alike, and the rare ones occur three times each."""
+    rng = random.Random(3)
+    kinds = [[f"{kind}{i}zz" for i in range(250)] for kind in "nv"]
+    rare = [[f"{kind}{i}zz" for i in range(1_000, 1_300)] for kind in "nv"]
+    uses = [rng.choices(common, k=12_000) + 3 * own for common, own in zip(kinds, rare)]
+    for words in uses:
+        rng.shuffle(words)
+    turns = [word for pair in zip(*uses) for word in pair]
+    learned = (i for i in range(10_000) if zlib.crc32(str(i).encode()) % 5 != 1)
+    texts = [(next(learned), " ".join(turns[at : at + 100])) for at in range(0, len(turns), 100)]
+    docs = class_ngrams.texts_as_keys(spark.createDataFrame(texts, "doc_id long, text string"))
+    words, _ = class_ngrams.word_classes(docs.where("learned"))
+    found = {r["key"]: r["class"] for r in words.collect()}
+    nouns, verbs = (Counter(found[class_ngrams.word_key(w.encode())] for w in own) for own in rare)
+    apart = sum(max(nouns[c], verbs[c]) for c in nouns | verbs)
+    assert found[class_ngrams.END] == 0 and nouns[0] == verbs[0] == 0 and apart >= 0.95 * 600
+
+
 def test_rules_measure_and_judge(spark):
     repeated = "a b c d e f g h " * 2 + "i j k l"
     texts = [repeated, "same line\nsame line\n\n\nother é", None, prose(1, 50), prose(2, 50).upper()]

@@ -12,16 +12,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.samples import bounded_sample, fold
+from tallyhouse.llm.samples import bounded_samples, fold
 
 PROFILE_SIZE = 400
 SAMPLE_DOCUMENTS = 2_000  # training documents of each language
 UNKNOWN = "und"
-LETTERS = 2**17  # code points beyond are taken as no letters
-BITS, PAIR, TRIPLE = np.uint64(17), np.uint64(1 << 60), np.uint64(2 << 60)
+LETTERS = 2**18  # Unicode has no letters beyond
+BITS, PAIR, TRIPLE = np.uint64(18), np.uint64(1 << 60), np.uint64(2 << 60)
 
 
 def letter_table() -> np.ndarray:
@@ -29,10 +29,11 @@ def letter_table() -> np.ndarray:
     return np.array([c if chr(c).isalpha() else 0 for c in range(LETTERS)], np.uint64)
 
 
-def frequent_grams(text: str | None, letters: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent n-grams of a text and their counts, ties in order of code; none without a letter.
+def frequent_grams(text: str | None, letters: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of a text, or the ``most`` frequent ones, and their counts; none without a letter.
 
-    Letters are in lower case, and each run of other characters counts as one word gap.
+    The most frequent ones come first, ties in order of code. Letters are in lower
+    case, and each run of other characters counts as one word gap.
     """
     points = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), "<u4")
     codes = letters[np.where(points < LETTERS, points, 0)]
@@ -51,7 +52,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     letters = letter_table()
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            found, counts = frequent_grams(text, letters, PROFILE_SIZE * 5)
+            found, counts = frequent_grams(text, letters)
             yield pa.RecordBatch.from_pydict(
                 {"lang": pa.array([lang] * len(found), pa.string()), "gram": found.view(np.int64), "n": counts}
             )
@@ -100,13 +101,14 @@ def _predicted(model):
 def language_profiles(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The languages of ``docs``, all n-grams of their profiles (sorted) and the ranks in each profile."""
     usable = docs.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "lang", "text")
-    langs = sorted(r["lang"] for r in usable.select("lang").distinct().collect())
-    profiles = []
-    for lang in langs:
-        ids = bounded_sample(usable.where(F.col("lang") == lang).select("doc_id"), "doc_id", sample)
-        chosen = usable.where(F.col("lang") == lang).join(F.broadcast(ids), "doc_id").select("lang", "text")
-        counts = chosen.mapInArrow(_counted, "lang string, gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-        profiles.append([r["gram"] for r in counts.orderBy(F.desc("n"), "gram").limit(PROFILE_SIZE).collect()])
+    ids = bounded_samples(usable.select("doc_id", "lang"), "lang", "doc_id", sample)
+    chosen = usable.join(F.broadcast(ids), ["doc_id", "lang"], "left_semi").select("lang", "text")
+    counts = chosen.mapInArrow(_counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    top: dict[str, list[int]] = {}
+    for r in counts.withColumn("rank", rank).where(F.col("rank") <= PROFILE_SIZE).orderBy("lang", "rank").collect():
+        top.setdefault(r["lang"], []).append(r["gram"])
+    langs, profiles = list(top), list(top.values())
     grams = np.array(sorted({g for p in profiles for g in p}), np.uint64)
     ranks = np.full((len(grams), len(langs)), PROFILE_SIZE)
     for i, profile in enumerate(profiles):

@@ -11,7 +11,9 @@ same phone numbers with their plus sign removed.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
 LONGEST = 5
 SAMPLE_GROUPS = 4_000  # groups of words that the model learns from
+LEARNED_WORDS = 4 * LONGEST  # longest group of words that it learns from
 SURE = 3.0  # natural logarithm of the odds from which an added span counts
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -181,16 +184,18 @@ def all_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
     base = pattern_spans(text)
     added = []
     if _SIGNS.search(text):
+        starts = [start for start, _, _ in base]
+        ends = list(accumulate((end for _, _, end in base), max))
         for group in word_groups(text):
             runs, found = segments(text, group)
             scores = run_scores(runs, found, weights)
-            for r, kind in best_division(runs, scores, len(group)):
+            chosen = [(r, kind) for r, kind in best_division(runs, scores, len(group)) if kind != OTHER]
+            sure = chances(runs, scores, len(group)) >= 1 / (1 + np.exp(-SURE)) if chosen else None
+            for r, kind in chosen:
                 start, end = group[runs[r, 0]][0], group[runs[r, 1] - 1][1]
-                free = all(end <= s or e <= start for s, _, e in base)
-                if kind != OTHER and free and end > start:
-                    chance = chances(runs, scores, len(group))[r, kind]
-                    if chance >= 1 / (1 + np.exp(-SURE)):
-                        added.append((start, kind, end))
+                before = bisect_left(starts, end)  # the patterns' spans that begin before this one ends
+                if sure[r, kind] and end > start and (not before or ends[before - 1] <= start):
+                    added.append((start, kind, end))
     return base, sorted(base + added)
 
 
@@ -203,7 +208,7 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for text in batch.column(0).to_pylist():
             if text and _SIGNS.search(text):
-                found += [text[g[0][0] : g[-1][1]] for g in word_groups(text) if len(g) <= 4 * LONGEST]
+                found += [text[g[0][0] : g[-1][1]] for g in word_groups(text) if len(g) <= LEARNED_WORDS]
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["words"])
 
 
@@ -226,7 +231,8 @@ def find_personal_data(docs: DataFrame, sample: int = SAMPLE_GROUPS) -> DataFram
     Spans are written ``kind:start:end`` in code points, the end excluded; ``spans`` adds the
     model's to the patterns' own. A NULL or empty text has none. NULL and repeated ids are
     treated like any others, and other input columns don't matter. An empty table gives an
-    empty result. The model learns from at most ``sample`` distinct groups of words.
+    empty result. The model learns from at most ``sample`` distinct groups of words, none longer
+    than ``LEARNED_WORDS``.
     """
     groups = docs.select("text").mapInArrow(_groups, "words string").distinct()
     texts = [r["words"] for r in bounded_sample(groups, "words", sample).collect()]

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.samples import bounded_sample, fold
+from tallyhouse.llm.tables import stored
 
 ORDER = 6
 SAMPLE_URLS = 50_000  # decided addresses of each verdict that the models learn from
@@ -37,6 +38,11 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def address_of(url: Column) -> Column:
+    """What the models read: the host and all that follows it, query and fragment included."""
+    return F.concat(host_of(url), F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)$", 1), F.lit("")))
+
+
 def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
     """The longest rule that fits, and its verdict; NULL if none does.
 
@@ -127,11 +133,17 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], sample: int =
     host and path. NULL or repeated ids are judged like any others, and other input columns
     don't matter. An empty table gives an empty result.
     """
-    parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    url = F.col("url")
+    parts = pages.select(
+        "page_id", host_of(url).alias("host"), path_of(url).alias("path"), address_of(url).alias("address")
+    )
     rule, decision = fitting_rule(F.col("host"), F.col("path"), rules)
-    parts = parts.select("*", rule.alias("rule"), decision.alias("decision"), F.concat("host", "path").alias("address"))
+    parts = parts.select("*", rule.alias("rule"), decision.alias("decision"))
     decided = parts.where("decision is not null").select("address", "decision").distinct()
-    learned = {v: bounded_sample(decided.where(F.col("decision") == v), "address", sample) for v in (ALLOW, BLOCK)}
+    learned = {
+        v: stored(bounded_sample(decided.where(F.col("decision") == v), "address", sample), f"{v}ed_addresses")
+        for v in (ALLOW, BLOCK)
+    }
     counts = []
     for rows in learned.values():
         own = rows.where(fold("address", 5) != 0).select("address").mapInArrow(_gram_counts, "gram string, n long")
@@ -143,7 +155,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], sample: int =
     threshold = best_threshold(np.array([r["ratio"] for r in rows]), np.array([r["decision"] == ALLOW for r in rows], bool))
     judged = parts.mapInArrow(
         _ratios(models),
-        "page_id long, host string, path string, rule string, decision string, address string, ratio double",
+        "page_id long, host string, path string, address string, rule string, decision string, ratio double",
     )
     model = F.when(F.col("ratio") >= threshold, ALLOW).otherwise(BLOCK) if all(counts) else F.lit(ALLOW)
     return judged.select(

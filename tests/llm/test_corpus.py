@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -178,8 +179,9 @@ def test_language_profiles_predict_held_out_documents(spark):
     other = str.maketrans("aeiou", "åéîøü")
     rows = [(i, prose(i, 60).translate(other) if i % 2 else prose(i, 60), "xx" if i % 2 else "en") for i in range(200)]
     rows += [(900, None, "en"), (901, "12 34!", "en")]
+    rows += [(i, "".join(random.Random(i).choices("\U00020001\U00020002\U00030003\U00020004", k=50)), "zz") for i in range(300, 340)]
     got = {r.doc_id: r for r in language_id.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
-    assert all(got[i].lang_pred == lang for i, _, lang in rows[:200]) and got[900].lang_pred == got[901].lang_pred == "und"
+    assert all(got[i].lang_pred == lang for i, _, lang in rows if i < 900) and got[900].lang_pred == got[901].lang_pred == "und"
 
 
 def test_base_scores_equal_counts_by_hand(docs, rows):
@@ -267,6 +269,24 @@ def test_the_model_adds_phone_numbers_without_a_plus_sign(spark):
     assert got[301].spans == got[302].spans == ""
 
 
+def test_long_lists_of_numbers_take_linear_time():
+    weights = personal_data.trained_weights([f"+1 ({200 + i}) 555-{1000 + i}" for i in range(20)])
+    text = " ".join(f"(415) 555-{1000 + i % 9000}" if i % 3 else f"+1 415 555 {1000 + i % 9000};" for i in range(5_000))
+    started = time.monotonic()
+    base, found = personal_data.all_spans(text, weights)
+    assert set(base) <= set(found) and time.monotonic() - started < 30
+    for (_, _, end), (start, _, _) in zip(found, found[1:]):
+        assert end <= start
+
+
+def test_url_models_read_queries(spark):
+    rules = (("org/", "allow"), ("net/", "block"))
+    urls = [f"http://a.org/{i}?topic=garden{i}" for i in range(80)] + [f"http://a.net/{i}?topic=casino{i}" for i in range(80)]
+    urls += ["http://a.com/1?topic=garden", "http://a.com/1?topic=casino"]
+    got = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules)
+    assert [r.verdict for r in got.where("page_id >= 160").orderBy("page_id").collect()] == ["allow", "block"]
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     empty = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int")

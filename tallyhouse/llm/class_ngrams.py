@@ -41,6 +41,7 @@ UNITS = 1 + OWN_UNITS + ENDINGS
 SWEEPS = 2  # of the second step, over the whole vocabulary
 FREQUENT_WORDS = 100_000  # words that are sent to every task
 REMEMBERED = 300_000
+SLICE = 2_000  # rows that a task works on at once
 END = -1  # the key of the end of a text
 EXTRA = 0.5  # added to every count
 NO_CLASS = 255
@@ -53,6 +54,13 @@ def word_key(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) >> 8 << 7 | zlib.crc32(word[-2:]) % ENDINGS
 
 
+def sliced(batches: Batches) -> Batches:
+    """The same rows in smaller batches, so that a task's arrays stay small."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE):
+            yield batch.slice(start, SLICE)
+
+
 class WordKeys(dict):
     """Keys of words, remembered up to a number of words."""
 
@@ -72,8 +80,6 @@ def packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
 def unpacked(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """The values of all rows in one array, and where each row starts, with the last end."""
     size = np.dtype(dtype).itemsize
-    if not len(column):
-        return np.empty(0, dtype), np.zeros(1, np.int64)
     _, offsets, data = column.buffers()
     starts = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
     values = np.frombuffer(data, np.uint8, starts[-1] - starts[0], starts[0]).view(dtype)
@@ -82,7 +88,7 @@ def unpacked(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
 
 def _texts_as_keys(batches: Batches) -> Batches:
     row, keys = TaskContext.get().partitionId() << 40, WordKeys()
-    for batch in batches:
+    for batch in sliced(batches):
         texts = []
         for text in batch.column("text"):
             words = lower_words(text.as_py())
@@ -90,14 +96,14 @@ def _texts_as_keys(batches: Batches) -> Batches:
         starts = np.cumsum([0, *map(len, texts)])
         rows = pa.array(np.arange(row, row + len(texts)))
         row += len(texts)
-        words = packed(np.concatenate(texts) if texts else np.empty(0, np.int64), starts)
+        words = packed(np.concatenate(texts), starts)
         yield pa.RecordBatch.from_arrays(
             [rows, batch.column("doc_id"), batch.column("learned"), words], ["row", "doc_id", "learned", "words"]
         )
 
 
 def _key_counts(batches: Batches) -> Batches:
-    for batch in batches:
+    for batch in sliced(batches):
         keys, counts = np.unique(unpacked(batch.column("words"), np.int64)[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
 
@@ -124,10 +130,9 @@ def _follow_counts(column: str, dtype: type, kinds: int, kind_of: Callable[[np.n
 
     def run(batches: Batches) -> Batches:
         pairs = np.zeros(kinds * kinds, np.int64)
-        for batch in batches:
+        for batch in sliced(batches):
             found = kind_of(unpacked(batch.column(column), dtype)[0]).astype(np.int64)
-            if len(found):
-                pairs += np.bincount(np.concatenate(([0], found[:-1])) * kinds + found, minlength=len(pairs))
+            pairs += np.bincount(np.concatenate(([0], found[:-1])) * kinds + found, minlength=len(pairs))
         seen = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], ["cell", "n"])
 
@@ -197,12 +202,12 @@ def _neighbours(model):
 
     def run(batches: Batches) -> Batches:
         own, classes = model.value
-        for batch in batches:
+        for batch in sliced(batches):
             keys, _ = unpacked(batch.column("words"), np.int64)
             around = classes[units_of(keys, own)]
             words, place = np.unique(keys, return_inverse=True)
-            after = place * CODES + np.concatenate((around[1:], [0]))[: len(keys)]
-            before = place * CODES + CLASSES + np.concatenate(([0], around[:-1]))[: len(keys)]
+            after = place * CODES + np.append(around[1:], 0)
+            before = place * CODES + CLASSES + np.append(0, around[:-1])
             cells, counts = np.unique(np.concatenate((after, before)), return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(words[cells // CODES]), pa.array(cells % CODES), pa.array(counts)], ["key", "code", "n"]
@@ -222,10 +227,8 @@ def _moved(fits, count: bool):
 
     def run(batches: Batches) -> Batches:
         beside = np.zeros(CLASSES * CODES, np.int64)
-        for batch in batches:
+        for batch in sliced(batches):
             column = batch.column("beside")
-            if not len(column):
-                continue
             values = column.flatten().to_numpy()
             lengths = np.diff(column.offsets.to_numpy())
             starts = np.cumsum(lengths) - lengths
@@ -295,10 +298,8 @@ def _known_words(frequent):
 
     def run(batches: Batches) -> Batches:
         known, logs, classes = frequent.value
-        for batch in batches:
+        for batch in sliced(batches):
             keys, starts = unpacked(batch.column("words"), np.int64)
-            if not len(keys):
-                continue
             at, found = places_of(keys, known)
             counted, steps = np.zeros(len(keys)), np.full(len(keys), NO_CLASS, np.uint8)
             counted[found], steps[found] = logs[at[found]], classes[at[found]]
@@ -315,7 +316,7 @@ def _other_words(frequent):
     """The words that aren't frequent, each with its text and its place there."""
 
     def run(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in sliced(batches):
             keys, starts = unpacked(batch.column("words"), np.int64)
             at = np.flatnonzero(~places_of(keys, frequent.value[0])[1])
             text = np.searchsorted(starts, at, side="right") - 1
@@ -327,13 +328,12 @@ def _other_words(frequent):
 
 def _filled(batches: Batches) -> Batches:
     """Put the looked-up classes into the gaps of each text."""
-    for batch in batches:
+    for batch in sliced(batches):
         steps, starts = unpacked(batch.column("steps"), np.uint8)
         steps, column = steps.copy(), batch.column("others")
-        if len(column):
-            others = column.flatten().to_numpy()
-            text = np.repeat(np.arange(len(column)), np.diff(column.offsets.to_numpy()))
-            steps[starts[text] + others // CLASSES] = others % CLASSES
+        others = column.flatten().to_numpy()
+        text = np.repeat(np.arange(len(column)), np.diff(column.offsets.to_numpy()))
+        steps[starts[text] + others // CLASSES] = others % CLASSES
         kept = ["doc_id", "learned", "n_tokens", "n_known", "counted"]
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), packed(steps, starts)], [*kept, "steps"])
 
@@ -341,12 +341,11 @@ def _filled(batches: Batches) -> Batches:
 def _scored(model):
     def run(batches: Batches) -> Batches:
         follow, share = model.value
-        for batch in batches:
+        for batch in sliced(batches):
             steps, starts = unpacked(batch.column("steps"), np.uint8)
-            if len(steps):
-                logs = follow[np.concatenate(([0], steps[:-1])), steps] - share[steps]
-                sums = pa.array(np.add.reduceat(logs, starts[:-1]))
-                yield batch.drop_columns(["steps"]).append_column("by_class", sums)
+            logs = follow[np.concatenate(([0], steps[:-1])), steps] - share[steps]
+            sums = pa.array(np.add.reduceat(logs, starts[:-1]))
+            yield batch.drop_columns(["steps"]).append_column("by_class", sums)
 
     return run
 

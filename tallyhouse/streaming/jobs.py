@@ -202,26 +202,35 @@ def fold_silver(spark: SparkSession, folder: str) -> None:
         keys = [c for c in columns if c not in sums]
 
         def added(rows: DataFrame, keys=keys, sums=sums) -> DataFrame:
-            return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]).repartition("month")
+            return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]).hint("rebalance", "month")
 
         fold_batches(spark, f"{folder}/silver/{table}", added, ["month"])
     fold_updates(spark, f"{folder}/updates", ["month"])
 
 
-def _batch_aggregates(keyed: DataFrame, token: str) -> dict[str, DataFrame]:
-    """One micro-batch's rows collapsed to the per-key aggregates the live month needs."""
-
-    def rows(table: str) -> DataFrame:
-        return keyed.where(F.col("source") == F.lit(table))
-
-    pay = rows("payments").where(accepted("accepted") & merchant_matches("merchant", token))
-    lnk = rows("voucher_links").where(accepted("status"))
-    return {
-        "payments": reconcile.payment_keys(pay, ["month"]),
-        "voucher_links": reconcile.link_keys(lnk, ["month"]),
-        "vouchers": reconcile.voucher_keys(rows("vouchers"), ["month"]),
-        "wallet_events": wallet.event_groups(rows("wallet_events"), ["month"]),
+def _batch_groups(batch: DataFrame, token: str) -> DataFrame:
+    """One micro-batch's rows that count, collapsed per table, month and ids in a single pass."""
+    source = F.col("source")
+    counts = (
+        F.when(source == "payments", accepted("accepted") & merchant_matches("merchant", token))
+        .when(source == "voucher_links", accepted("status") & F.col("trx_id").isNotNull())
+        .when(source == "wallet_events", accepted("accepted") & F.col("publisher_id").isNotNull())
+        .otherwise(F.lit(True))
+    )
+    redeem = F.when(source == "wallet_events", is_redemption("product")).alias("redeem")
+    keys = ["source", utc_month(batch, "updated_at").alias("month"), "trx_id", "t_id", "publisher_id", redeem]
+    return batch.where(counts).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
+
+
+def _batch_aggregates(groups: DataFrame) -> dict[str, DataFrame]:
+    """The per-key aggregates the live month needs, from :func:`_batch_groups`."""
+    columns = {
+        "payments": ["month", "trx_id", F.col("n").alias("payment_rows"), F.col("total").alias("amount_sum")],
+        "voucher_links": ["month", "trx_id", "t_id", F.col("n").alias("links")],
+        "vouchers": ["month", F.col("trx_id").alias("voucher_id"), F.col("n").alias("n_vouchers"), F.col("total").alias("voucher_sum")],
+        "wallet_events": ["month", "publisher_id", "redeem", F.col("n").alias("events"), F.col("total").alias("amount_sum")],
     }
+    return {table: groups.where(F.col("source") == table).select(*c) for table, c in columns.items()}
 
 
 def _silver_writer(spark: SparkSession, folder: str, publishers: DataFrame, unit: str, token: str):
@@ -243,11 +252,11 @@ def _silver_writer(spark: SparkSession, folder: str, publishers: DataFrame, unit
     updates = f"{folder}/updates"
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("month", utc_month(batch, "updated_at")).persist()
-        months = [r.month for r in keyed.select("month").distinct().collect()]
-        for table, agg in _batch_aggregates(keyed, token).items():
+        groups = _batch_groups(batch, token).persist()
+        months = [r.month for r in groups.select("month").distinct().collect()]
+        for table, agg in _batch_aggregates(groups).items():
             write_batch(agg, f"{silver}/{table}", batch_id, partition_by=["month"])
-        keyed.unpersist()
+        groups.unpersist()
         if not months:
             return
         parts = {}

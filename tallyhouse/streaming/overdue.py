@@ -114,7 +114,7 @@ def _current(lists: DataFrame) -> DataFrame:
 
 def fold_overdue(spark: SparkSession, folder: str) -> None:
     """Fold the batches of all tables of :func:`overdue_vouchers` into bases."""
-    fold_batches(spark, f"{folder}/payments", lambda rows: rows.drop("batch_id").repartition("month"), ["month"])
+    fold_batches(spark, f"{folder}/payments", lambda rows: rows.drop("batch_id").hint("rebalance", "month"), ["month"])
     fold_batches(spark, f"{folder}/voucher_links", lambda rows: rows.select("trx_id", "t_id").distinct())
     fold_batches(spark, f"{folder}/vouchers", lambda rows: rows.groupBy("t_id").agg(F.min("issued_at").alias("issued_at")))
     fold_batches(spark, f"{folder}/clock", lambda rows: rows.agg(F.max("latest").alias("latest")))

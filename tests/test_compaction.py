@@ -83,6 +83,25 @@ def test_live_months_are_right_after_folds_between_batches(spark, data_dir, scra
     assert bag(compaction.results_summary({job: got})) == [(job, got.count(), got.agg(F.sum("purchase")).first()[0])]
 
 
+def test_a_large_month_is_folded_by_several_tasks(spark, scratch_dir):
+    """One month of payments, which is larger than a task's share."""
+    rows = spark.range(20_000).selectExpr("DATE'2024-01-01' AS month", "id AS trx_id", "1L AS payment_rows", "id AS amount_sum")
+    for batch in (0, 1):
+        store.write_batch(rows, f"{scratch_dir}/silver/payments", batch, ["month"])
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        streams.fold_silver(spark, scratch_dir)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    folded = store.read_batches(spark, f"{scratch_dir}/silver/payments", store.EVERY_MONTH)
+    assert len(folded.inputFiles()) > 1
+    assert folded.agg(F.count("trx_id"), F.sum("payment_rows"), F.sum("amount_sum")).first()[:] == (20_000, 40_000, 2 * sum(range(20_000)))
+
+
 def test_overdue_payments_are_withdrawn_when_their_voucher_turns_up(spark, scratch_dir):
     paths = {t: f"{scratch_dir}/{t}" for t in overdue.STREAMS}
 
